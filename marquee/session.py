@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -23,6 +24,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Columns naming a row's file and its index in that file (see read_table_with_position).
+POSITION_COLS = ["_src_file", "_src_row"]
+
+
+def read_table_with_position(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``read_table`` plus the row's file name and index within the file.
+
+    The pair identifies a stored row, repeated rows included, independently of
+    how Spark splits the files into tasks, and it survives appends of new files.
+    Seeded samples and splits hash it instead of shuffling to number copies.
+    """
+    df = read_table(spark, folder, name)
+    return df.select(
+        *df.columns,
+        F.col("_metadata.file_name").alias(POSITION_COLS[0]),
+        F.col("_metadata.row_index").alias(POSITION_COLS[1]),
+    )
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
