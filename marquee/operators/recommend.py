@@ -5,16 +5,16 @@
 * Scoring joins pairs to the model's factor tables and takes the dot product
   in SQL, so any table of pairs can be scored (NULL ids and unknown ids just
   find no factors) without collecting anything.
-* Top-n lists come from MLlib's blocked ``recommendFor*`` (matrix products per
-  block pair, a bounded priority queue per key).  MLlib does not break score
-  ties by id, so n + 1 candidates are fetched; keys whose n-th and (n+1)-th
-  scores tie are fetched again with a doubled list until the tie is resolved,
-  which keeps the result exact without scoring all pairs.
+* Top-n lists are computed block against block with one matrix product per
+  block pair (as MLlib's ``recommendFor*`` does) but break score ties by the
+  smaller id and collapse identical factor vectors first, so the result is
+  exact and the work per key stays bounded (see ``top_n``).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,14 +106,50 @@ def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _fetch(model: ALSModel, side: str, k: int, keys: DataFrame | None) -> DataFrame:
-    if side == "user":
-        if keys is None:
-            return model.recommendForAllUsers(k)
-        return model.recommendForUserSubset(keys, k)
-    if keys is None:
-        return model.recommendForAllItems(k)
-    return model.recommendForItemSubset(keys, k)
+BLOCK_ROWS = 4096
+PAIRS_PER_TASK = 4
+
+
+def _select_classes(kid: np.ndarray, scores: np.ndarray, cid: np.ndarray, mult: np.ndarray, limit: int) -> pd.DataFrame:
+    """Per key row: classes in (score desc, id) order until multiplicities reach
+    ``limit``, plus every class tied with the last one kept."""
+    n_keys, n_cls = scores.shape
+    m = min(limit, n_cls)
+    if m < n_cls:
+        part = np.argpartition(-scores, m - 1, axis=1)[:, :m]
+    else:
+        part = np.tile(np.arange(n_cls), (n_keys, 1))
+    top = np.take_along_axis(scores, part, 1)
+    order = np.lexsort((cid[part], -top), axis=1)
+    part = np.take_along_axis(part, order, 1)
+    top = np.take_along_axis(scores, part, 1)
+    cum = np.cumsum(mult[part], axis=1)
+    reached = cum >= limit
+    cut = np.where(reached.any(axis=1), reached.argmax(axis=1), m - 1)
+    last = top[np.arange(n_keys), cut]
+    n_tied_or_better = (scores >= last[:, None]).sum(axis=1)
+    keep = np.arange(m)[None, :] <= cut[:, None]
+    exact = n_tied_or_better == cut + 1
+    rows = np.repeat(np.arange(n_keys)[:, None], m, axis=1)
+    pick = keep & exact[:, None]
+    out_rows, out_cls = [rows[pick]], [part[pick]]
+    for r in np.nonzero(~exact)[0]:
+        extra = np.nonzero(scores[r] >= last[r])[0]
+        out_rows.append(np.full(len(extra), r))
+        out_cls.append(extra)
+    r_idx = np.concatenate(out_rows)
+    c_idx = np.concatenate(out_cls)
+    return pd.DataFrame(
+        {"_k": kid[r_idx], "_c": cid[c_idx], "_s": scores[r_idx, c_idx], "_m": mult[c_idx]}
+    )
+
+
+def _blocked(factors: DataFrame, n_blocks: int, id_col: str, features: str) -> DataFrame:
+    """Factor rows packed into ``n_blocks`` hash-balanced blocks (block id, ids, matrix)."""
+    keyed = factors.withColumn("_blk", F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).cast("int"))
+    return keyed.groupBy("_blk").agg(
+        F.collect_list(F.struct(F.col(id_col).alias("i"), F.col(features).alias("f"))).alias("_rows")
+    )
 
 
 def top_n(model: ALSModel, n: int, side: str = "user", keys: DataFrame | None = None) -> DataFrame:
@@ -122,34 +158,73 @@ def top_n(model: ALSModel, n: int, side: str = "user", keys: DataFrame | None =
     Returns (key, rank, other, score): the n highest dot products, ties by the
     smaller other id, ranks 1..n.  ``keys`` (a frame with the key column)
     restricts the keys; keys without factors yield no rows.
+
+    Exact, and bounded per key even when many rows share one factor vector
+    (rows with identical training data get identical factors):
+
+    1. Identical vectors of the other side form one class, with its
+       multiplicity and its n smallest member ids.
+    2. Key blocks meet class blocks (every pair once: exact top-n needs every
+       score) and one matrix product per pair scores them; per key, classes
+       are kept in score order until their multiplicities reach n, plus
+       every class tied with the last one kept.
+    3. The kept classes of a key, merged over blocks, are cut the same way
+       and expanded to their member ids; the n best (score, id) win.
     """
     key, other = ("user_id", "movie_id") if side == "user" else ("movie_id", "user_id")
+    key_f, other_f = (model.userFactors, model.itemFactors) if side == "user" else (model.itemFactors, model.userFactors)
+    key_f = key_f.select(F.col("id").cast("long").alias("_k"), "features")
     if keys is not None:
-        keys = keys.select(F.col(key).cast("int")).where(F.col(key).isNotNull()).distinct()
-    k = n + 1
-    lists = _fetch(model, side, k, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    recs = F.col("recommendations")
-    tied = (F.size(recs) >= k) & (recs[n]["rating"] == recs[n - 1]["rating"])
-    clean = lists.where(~tied)
-    pending = lists.where(tied).select(key)
-    parts = [clean]
-    while pending.limit(1).count() > 0:
-        k *= 2
-        refetched = _fetch(model, side, k, pending).persist(StorageLevel.MEMORY_AND_DISK)
-        still = (F.size(recs) >= k) & (recs[k - 1]["rating"] == recs[n - 1]["rating"])
-        parts.append(refetched.where(~still))
-        pending = refetched.where(still).select(key)
-    combined = parts[0]
-    for extra in parts[1:]:
-        combined = combined.unionByName(extra)
-    flat = combined.select(key, F.explode("recommendations").alias("r")).select(
-        key, F.col(f"r.{other}").alias(other), F.col("r.rating").alias("score")
+        wanted = keys.select(F.col(key).cast("long").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        key_f = key_f.join(wanted, "_k", "left_semi")
+    other_f = other_f.select(F.col("id").cast("long").alias("_o"), "features")
+    classes = other_f.groupBy("features").agg(F.min("_o").alias("_c"), F.count(F.lit(1)).alias("_m"))
+    members = other_f.join(classes.select("features", "_c"), "features").select("_c", "_o")
+    in_class = Window.partitionBy("_c").orderBy("_o")
+    smallest = members.withColumn("_r", F.row_number().over(in_class)).where(F.col("_r") <= n).drop("_r")
+
+    n_keys = key_f.count()
+    n_classes = classes.count()
+    if n_keys == 0 or n_classes == 0:
+        schema = f"{key} long, rank int, {other} long, score double"
+        return key_f.sparkSession.createDataFrame([], schema)
+    kb = _blocked(key_f, max(1, -(-n_keys // BLOCK_ROWS)), "_k", "features").select(
+        F.col("_blk").alias("_kb"), F.col("_rows").alias("_krows")
     )
-    order = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(other))
-    ranked = flat.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    n_cb = max(1, -(-n_classes // BLOCK_ROWS))
+    cb = _blocked(classes.select("_c", F.struct("features", "_m").alias("features")), n_cb, "_c", "features")
+    cb = cb.select(F.col("_blk").alias("_cb"), F.col("_rows").alias("_crows"))
+    pairs = kb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))).join(cb, "_cb")
+    # A few block pairs per task keeps each Arrow batch small.
+    n_pairs = (-(-n_keys // BLOCK_ROWS)) * n_cb
+    pairs = pairs.repartitionByRange(max(1, -(-n_pairs // PAIRS_PER_TASK)), "_kb", "_cb")
+    limit = int(n)
+
+    def score_blocks(batches):
+        for pdf in batches:
+            frames = []
+            for krows, crows in zip(pdf["_krows"], pdf["_crows"]):
+                kid = np.array([r["i"] for r in krows], dtype=np.int64)
+                kmat = np.array([r["f"] for r in krows], dtype=np.float64)
+                cid = np.array([r["i"] for r in crows], dtype=np.int64)
+                cmat = np.array([r["f"]["features"] for r in crows], dtype=np.float64)
+                mult = np.array([r["f"]["_m"] for r in crows], dtype=np.int64)
+                frames.append(_select_classes(kid, kmat @ cmat.T, cid, mult, limit))
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    cand = pairs.mapInPandas(score_blocks, "_k long, _c long, _s double, _m long")
+    by_score = Window.partitionBy("_k").orderBy(F.desc("_s"), F.asc("_c"))
+    running = by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = cand.withColumn("_before", F.sum("_m").over(running) - F.col("_m"))
+    cut = cand.withColumn("_last", F.min(F.when(F.col("_before") < limit, F.col("_s"))).over(Window.partitionBy("_k")))
+    chosen = cut.where(F.col("_s") >= F.col("_last")).select("_k", "_c", "_s")
+    expanded = chosen.join(smallest, "_c")
+    ranked = expanded.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("_k").orderBy(F.desc("_s"), F.asc("_o")))
+    ).where(F.col("rank") <= limit)
     return ranked.select(
-        F.col(key).cast("long"), F.col("rank").cast("int"), F.col(other).cast("long"),
-        F.col("score").cast("double"),
+        F.col("_k").alias(key), F.col("rank").cast("int"), F.col("_o").alias(other), F.col("_s").alias("score")
     )
 
 

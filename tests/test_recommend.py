@@ -94,3 +94,26 @@ def test_service_jobs(spark, sf001):
     assert preds.count() == preds.select("user_id", "movie_id").distinct().count()
     recs = service_jobs.user_top_recommendations(spark, sf001)
     assert recs.groupBy("user_id", "rank").count().where("count > 1").count() == 0
+
+
+def test_top_n_exact_with_identical_vectors(spark):
+    # Made-up ratings: movies 100..129 are each rated only by user 0 with 4.0,
+    # so they end up with identical factors and tie for every user.
+    df, _ = _planted(spark, seed=3)
+    extra = spark.createDataFrame([(0, m, 4.0) for m in range(100, 130)], "user_id long, movie_id long, rating double")
+    model = recommend.fit_als(df.unionByName(extra), rank=3, max_iter=5, reg_param=0.05, seed=0)
+    users = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.itemFactors.collect()}
+    got: dict[int, list] = {}
+    for r in recommend.top_n(model, 5, "user").collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"]))
+    for uid, u in users.items():
+        scored = sorted(((float(sum(a * b for a, b in zip(u, v))), i) for i, v in items.items()), key=lambda t: (-t[0], t[1]))
+        want = [i for _, i in scored[:5]]
+        have = [i for _, i in sorted(got[uid])]
+        # Scores within float noise of each other may order differently; identical vectors may not.
+        if want != have:
+            ws = {i: s for s, i in scored}
+            assert [round(ws[i], 9) for i in want] == [round(ws[i], 9) for i in have]
+    by_movie = recommend.top_n(model, 5, "movie").groupBy("movie_id").count()
+    assert by_movie.where("count != 5").count() == 0
