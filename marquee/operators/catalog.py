@@ -182,3 +182,28 @@ def latest_ratings(ratings: DataFrame, n: int = 100) -> DataFrame:
 def max_user_id(ratings: DataFrame) -> DataFrame:
     """One row, one column: the largest non-null user_id (NULL when none)."""
     return ratings.agg(F.max("user_id").alias("max_user_id"))
+
+
+def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Ratings rows, distinct raters and mean rating per genre token of the catalogue.
+
+    Each catalogued movie counts once under every distinct '|'-separated token
+    of its genres string; uncatalogued movies count nowhere.
+    """
+    tokens = movies.where(F.col("genres").isNotNull()).select(
+        "movie_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")
+    )
+    rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id", "rating")
+    return rated.join(tokens, "movie_id").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+    )
+
+
+def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """Rows per rating value, flagging values outside the 0.5 to 5.0 half-star scale."""
+    in_scale = (F.col("rating") >= 0.5) & (F.col("rating") <= 5.0) & ((F.col("rating") * 2) == F.floor(F.col("rating") * 2))
+    return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings")).select(
+        "rating", "n_ratings", F.coalesce(in_scale, F.lit(False)).alias("in_scale")
+    )

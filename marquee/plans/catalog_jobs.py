@@ -204,3 +204,29 @@ FROM customer, nation
 WHERE c_nationkey = n_nationkey
   AND n_name = (SELECT n_name FROM nation WHERE n_nationkey IS NOT NULL ORDER BY n_nationkey LIMIT 1)
 """
+
+
+def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, distinct raters and mean rating per genre token."""
+    return catalog.genre_rating_summary(read_table(spark, folder, "movies"), read_table(spark, folder, "ratings"))
+
+
+GENRE_RATING_SUMMARY_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre
+           FROM movies WHERE genres IS NOT NULL)
+SELECT g.genre, COUNT(*) AS n_ratings, COUNT(DISTINCT r.user_id) AS n_users, AVG(r.rating) AS mean_rating
+FROM ratings r JOIN g ON r.movie_id = g.movie_id
+GROUP BY g.genre
+"""
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings rows per rating value, with an in-scale flag."""
+    return catalog.rating_distribution(read_table(spark, folder, "ratings"))
+
+
+RATING_DISTRIBUTION_SQL = """
+SELECT rating, COUNT(*) AS n_ratings,
+       COALESCE(rating >= 0.5 AND rating <= 5.0 AND rating * 2 = floor(rating * 2), false) AS in_scale
+FROM ratings GROUP BY rating
+"""

@@ -46,11 +46,22 @@ def _n_features(df: DataFrame) -> int:
     return int(df.agg(F.max(F.size("features"))).first()[0] or 0)
 
 
+def _settled(split: DataFrame) -> DataFrame:
+    """Persist a split for repeated fitting passes.
+
+    The exact-size split is a union of two parts; merging partitions down to
+    the cluster's parallelism (never above the current count) saves one task
+    per extra partition on every optimiser iteration.
+    """
+    parallelism = max(1, split.sparkSession.sparkContext.defaultParallelism)
+    return split.coalesce(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     def build():
         m = read_table(spark, folder, "measurements")
         s = sampling.exact_share_split(m, ["sample_id"], TEST_SHARE, seed, strata=["label"], rounding="round")
-        return s.persist(StorageLevel.MEMORY_AND_DISK)
+        return _settled(s)
 
     return _cached(spark, folder, f"stratified-{seed}", build)
 
@@ -60,7 +71,7 @@ def uniform_split(spark: SparkSession, folder: str, table: str = "measurements",
     def build():
         df = read_table(spark, folder, table)
         s = sampling.exact_share_split(df, [id_col], TEST_SHARE, seed, rounding="ceil")
-        return s.persist(StorageLevel.MEMORY_AND_DISK)
+        return _settled(s)
 
     return _cached(spark, folder, f"uniform-{table}-{seed}", build)
 

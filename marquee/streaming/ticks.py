@@ -61,3 +61,16 @@ def window_average(decoded: DataFrame, width_s: int, watermark: str | None = Non
         "n_ticks",
         "avg_price",
     )
+
+
+def stream_lines(spark, source: str = "socket", **options) -> DataFrame:
+    """An unbounded stream of text lines as one ``value`` column.
+
+    ``source`` is any line-producing streaming source: ``socket`` (options
+    host and port) in production, or ``text`` (option path) over a folder of
+    files, which has the same schema and needs no network.
+    """
+    reader = spark.readStream.format(source)
+    for key, val in options.items():
+        reader = reader.option(key, str(val))
+    return reader.load().select(F.col("value").cast("string").alias("value"))

@@ -21,6 +21,8 @@ CASES = [
     (jobs.latest_ratings, jobs.LATEST_RATINGS_SQL),
     (jobs.customer_nation_join, jobs.CUSTOMER_NATION_JOIN_SQL),
     (jobs.customers_in_nation_sql, jobs.CUSTOMERS_IN_NATION_SQL),
+    (jobs.genre_rating_summary, jobs.GENRE_RATING_SUMMARY_SQL),
+    (jobs.rating_distribution, jobs.RATING_DISTRIBUTION_SQL),
 ]
 
 

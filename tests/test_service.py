@@ -103,22 +103,9 @@ def test_form_parsing(spark):
     assert [r["triple_no"] for r in bad.collect()] == [4]
 
 
-def test_known_user_check_job(spark, sf001, compare_with_sql):
-    sql = """
-    WITH m AS (SELECT MAX(user_id) AS m FROM ratings),
-    r AS (SELECT DISTINCT user_id FROM ratings WHERE user_id IS NOT NULL),
-    q AS (SELECT 'upload' AS source, upload_id AS request_id, user_id FROM rating_uploads
-          UNION ALL SELECT 'form', form_id, user_id FROM rating_forms)
-    SELECT q.source, q.request_id, q.user_id,
-           COALESCE(q.user_id IS NOT NULL AND q.user_id <= m.m, false) AS known,
-           q.user_id IN (SELECT user_id FROM r) AND q.user_id IS NOT NULL AS has_ratings
-    FROM q, m
-    """
-    df = service_jobs.known_user_check(spark, sf001)
-    rows = [tuple(r) for r in df.collect()]
-    from conftest import assert_same_rows, duck_rows
-
-    assert_same_rows(rows, [(a, b, c, d, bool(e)) for a, b, c, d, e in duck_rows(sf001, sql)], "known_user_check")
+def test_known_user_check_job(spark, sf001, odd, compare_with_sql):
+    for folder in (sf001, odd):
+        compare_with_sql(service_jobs.known_user_check(spark, folder), folder, service_jobs.KNOWN_USER_CHECK_SQL, folder)
 
 
 def test_popular_prompt_picks_from_popular_list(spark, sf001):
