@@ -62,7 +62,7 @@ def binarize_features(spark: SparkSession, folder: str, threshold: float = BINAR
 
 
 BINARIZE_FEATURES_SQL = """
-SELECT sample_id, list_transform(features, lambda x: CASE WHEN x > 1.5 THEN 1.0 ELSE 0.0 END) AS features
+SELECT sample_id, list_transform(features, lambda x: CASE WHEN x > 1.5 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS features
 FROM measurements
 """
 

@@ -12,29 +12,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.parsing import parse_decimal, strip_white_space
+from marquee.functions.parsing import parse_decimal
 
 # A valid time of day: hours 00-23, minutes and seconds 00-59, three millisecond digits.
 STAMP_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\.([0-9]{3})$"
-# Stamp, the first run of tabs or spaces, then the price text.
-LINE_PATTERN = r"^([^ \t]*)[ \t]+(.*)$"
+# Characters trimmed around a line: space, tab, line breaks, form feed, vertical tab.
+LINE_BLANKS = " \t\r\n\f\u000b"
 _DAY_US = 86_400_000_000
 
 
 def _time_of_day_us(stamp: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(stamp, STAMP_PATTERN, i).cast("long")
+    """Microseconds since midnight of a valid HH:mm:ss.SSS stamp, else NULL.
 
-    ms = part(1) * 3_600_000 + part(2) * 60_000 + part(3) * 1_000 + part(4)
+    One pattern match validates the stamp; the fields are then read at fixed
+    positions, which keeps the expression cheap when it is evaluated more
+    than once (window assignment references the event time several times).
+    """
+
+    def field(pos: int, size: int) -> Column:
+        return F.substring(stamp, pos, size).cast("long")
+
+    ms = field(1, 2) * 3_600_000 + field(4, 2) * 60_000 + field(7, 2) * 1_000 + field(10, 3)
     return F.when(stamp.rlike(STAMP_PATTERN), ms * 1_000)
 
 
 def decode(lines: DataFrame, value: str = "value", received: str = "received_at") -> DataFrame:
     """Lines plus ``event_ts`` (NULL for a bad stamp) and ``price`` (NULL unless a finite decimal)."""
-    text = strip_white_space(F.col(value))
-    has_gap = text.rlike(LINE_PATTERN)
-    stamp = F.when(has_gap, F.regexp_extract(text, LINE_PATTERN, 1)).otherwise(text)
-    price_text = F.when(has_gap, F.regexp_extract(text, LINE_PATTERN, 2))
+    text = F.btrim(F.col(value), F.lit(LINE_BLANKS))
+    parts = F.split(text, r"[ \t]+", 2)
+    stamp = F.get(parts, 0)
+    price_text = F.get(parts, 1)
     arrived = F.unix_micros(F.col(received))
     same_day = F.floor(arrived / _DAY_US) * _DAY_US + _time_of_day_us(stamp)
     event_us = F.when(same_day > arrived, same_day - _DAY_US).otherwise(same_day)
