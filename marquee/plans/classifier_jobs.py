@@ -46,15 +46,23 @@ def _n_features(df: DataFrame) -> int:
     return int(df.agg(F.max(F.size("features"))).first()[0] or 0)
 
 
+# Target bytes of feature data per partition of a persisted training frame.
+FIT_PARTITION_BYTES = 32 << 20
+
+
 def _settled(split: DataFrame) -> DataFrame:
-    """Persist a split for repeated fitting passes.
+    """Persist a split for repeated fitting passes, sized to its data.
 
-    The exact-size split is a union of two parts; merging partitions down to
-    the cluster's parallelism (never above the current count) saves one task
-    per extra partition on every optimiser iteration.
+    Every optimiser iteration is one pass with one task per partition, so a
+    small table fits fastest in few partitions and a large one keeps as many
+    as its size needs: about one partition per 32 MB of feature values,
+    never more than it already has.
     """
-    parallelism = max(1, split.sparkSession.sparkContext.defaultParallelism)
-    return split.coalesce(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = split.count()
+    width = _n_features(split) if n_rows else 0
+    wanted = max(1, -(-(n_rows * (8 * width + 64)) // FIT_PARTITION_BYTES))
+    current = split.rdd.getNumPartitions()
+    return split.coalesce(min(current, wanted)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
@@ -90,8 +98,11 @@ def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def _knn(spark: SparkSession, folder: str, split: DataFrame, k: int, tag: str, probe=None) -> DataFrame:
     def build():
-        index = neighbours.build_index(_train(split), "sample_id", "label")
-        rows = split if probe is None else split.where(F.col("split") == "test")
+        # Distance work is per row, so spread the rows over at least the cluster's parallelism.
+        spread = max(split.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        rows_all = split.repartition(spread)
+        index = neighbours.build_index(_train(rows_all), "sample_id", "label")
+        rows = rows_all if probe is None else rows_all.where(F.col("split") == "test")
         return neighbours.nearest(index, rows, "sample_id", k, probe=probe).persist(StorageLevel.MEMORY_AND_DISK)
 
     return _cached(spark, folder, f"knn-{tag}-{k}-{probe}", build)
