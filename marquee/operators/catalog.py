@@ -207,3 +207,21 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings")).select(
         "rating", "n_ratings", F.coalesce(in_scale, F.lit(False)).alias("in_scale")
     )
+
+
+def user_activity_profile(ratings: DataFrame) -> DataFrame:
+    """Per user: ratings rows, distinct movies, first and last rating time, mean rating.
+
+    Rows without a user_id belong to nobody and are left out; a NULL rating
+    still counts as a row but not towards the mean.  The distinct-movie count
+    aggregates by (user, movie) first, so one very active user is spread over
+    many tasks rather than landing in one.
+    """
+    rated = ratings.where(F.col("user_id").isNotNull())
+    return rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.min("rated_at").alias("first_rated_at"),
+        F.max("rated_at").alias("last_rated_at"),
+        F.avg("rating").alias("mean_rating"),
+    )

@@ -230,3 +230,15 @@ SELECT rating, COUNT(*) AS n_ratings,
        COALESCE(rating >= 0.5 AND rating <= 5.0 AND rating * 2 = floor(rating * 2), false) AS in_scale
 FROM ratings GROUP BY rating
 """
+
+
+def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity summary of every user with ratings, for the service's user page."""
+    return catalog.user_activity_profile(read_table(spark, folder, "ratings"))
+
+
+USER_ACTIVITY_PROFILE_SQL = """
+SELECT user_id, COUNT(*) AS n_ratings, COUNT(DISTINCT movie_id) AS n_movies,
+       MIN(rated_at) AS first_rated_at, MAX(rated_at) AS last_rated_at, AVG(rating) AS mean_rating
+FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -23,6 +23,7 @@ CASES = [
     (jobs.customers_in_nation_sql, jobs.CUSTOMERS_IN_NATION_SQL),
     (jobs.genre_rating_summary, jobs.GENRE_RATING_SUMMARY_SQL),
     (jobs.rating_distribution, jobs.RATING_DISTRIBUTION_SQL),
+    (jobs.user_activity_profile, jobs.USER_ACTIVITY_PROFILE_SQL),
 ]
 
 
@@ -74,3 +75,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "StringContains(genres,Music)" in plan
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
     assert df.where(F.col("rank") == 1).count() == 1
+
+
+def test_user_activity_profile_odd_rows(spark):
+    ratings = spark.createDataFrame(
+        [(1, 10, 4.0, 5), (1, 10, 2.0, 3), (1, 11, None, 9), (None, 10, 1.0, 1), (2, None, 3.0, None)],
+        "user_id long, movie_id long, rating double, rated_at long",
+    )
+    got = {r.user_id: r for r in catalog.user_activity_profile(ratings).collect()}
+    assert sorted(got) == [1, 2]
+    one = got[1]
+    assert (one.n_ratings, one.n_movies, one.first_rated_at, one.last_rated_at, one.mean_rating) == (3, 2, 3, 9, 3.0)
+    two = got[2]
+    assert (two.n_ratings, two.n_movies, two.first_rated_at, two.last_rated_at, two.mean_rating) == (1, 0, None, None, 3.0)
