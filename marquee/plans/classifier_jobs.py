@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -405,25 +406,36 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         votes = neighbours.vote(_knn(spark, folder, rows, 5, tag), "sample_id")
         return classify.accuracy_by_split(rows.join(votes.withColumnRenamed("predicted", "prediction"), "sample_id"))
 
-    add("knn5", False, knn_acc(split, "strat42"))
-    add("knn5", True, knn_acc(scaled, "strat42-scaled"))
-    lr_raw = _logistic_models(spark, folder)[1.0]
-    add("logistic_c1", False, classify.accuracy_by_split(classify.predict(lr_raw, split)))
-    lr_scaled = _cached(spark, folder, "logistic-scaled", lambda: classify.fit_logistic(_train(scaled), 1.0))
-    add("logistic_c1", True, classify.accuracy_by_split(classify.predict(lr_scaled, scaled)))
-    add("tree_depth4", False, classify.accuracy_by_split(classify.predict(_trees(spark, folder)["depth4"], split)))
-    forest = _cached(spark, folder, "forest-strat", lambda: classify.fit_forest(_train(split), 100, d, seed=0))
-    add("forest100", False, classify.accuracy_by_split(classify.predict(forest, split)))
-    mlp = _cached(spark, folder, "mlp-strat", lambda: classify.fit_mlp(_train(scaled), d, 100, 2, 1000, seed=42))
-    add("mlp100", True, classify.accuracy_by_split(classify.predict(mlp, scaled)))
-
     def svm_build():
         mm = features.min_max_scale(split, features.fit_stats(_train(split)))
         mapped = classify.rbf_features(mm, classify.rbf_map(d, 1.0 / d, RBF_COMPONENTS, RBF_SEED))
         mapped = mapped.persist(StorageLevel.MEMORY_AND_DISK)
         return mapped, classify.fit_linear_svm(_train(mapped), 1.0)
 
-    mapped, svm = _cached(spark, folder, "svm-strat", svm_build)
+    # The fits are independent and each runs many small passes, so they are
+    # submitted side by side and share the cluster instead of queueing.
+    fits = {
+        "logistic_raw": lambda: _logistic_models(spark, folder)[1.0],
+        "logistic_scaled": lambda: _cached(
+            spark, folder, "logistic-scaled", lambda: classify.fit_logistic(_train(scaled), 1.0)
+        ),
+        "tree": lambda: _trees(spark, folder)["depth4"],
+        "forest": lambda: _cached(spark, folder, "forest-strat", lambda: classify.fit_forest(_train(split), 100, d, seed=0)),
+        "mlp": lambda: _cached(spark, folder, "mlp-strat", lambda: classify.fit_mlp(_train(scaled), d, 100, 2, 1000, seed=42)),
+        "svm": lambda: _cached(spark, folder, "svm-strat", svm_build),
+    }
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        running = {name: pool.submit(fit) for name, fit in fits.items()}
+        model = {name: future.result() for name, future in running.items()}
+
+    add("knn5", False, knn_acc(split, "strat42"))
+    add("knn5", True, knn_acc(scaled, "strat42-scaled"))
+    add("logistic_c1", False, classify.accuracy_by_split(classify.predict(model["logistic_raw"], split)))
+    add("logistic_c1", True, classify.accuracy_by_split(classify.predict(model["logistic_scaled"], scaled)))
+    add("tree_depth4", False, classify.accuracy_by_split(classify.predict(model["tree"], split)))
+    add("forest100", False, classify.accuracy_by_split(classify.predict(model["forest"], split)))
+    add("mlp100", True, classify.accuracy_by_split(classify.predict(model["mlp"], scaled)))
+    mapped, svm = model["svm"]
     add("svm_rbf_c1", True, classify.accuracy_by_split(classify.predict(svm, mapped)))
     return _union(parts)
 
