@@ -65,6 +65,7 @@ def weighted_split(
     return labelled.drop(*helpers)
 
 
+
 def _target(n: Column, share: float, rounding: str) -> Column:
     exact = n * F.lit(float(share))
     if rounding == "ceil":
@@ -92,8 +93,9 @@ def exact_share_split(
     """
     cols = df.columns + [split_col]
     strata = list(strata or [])
+    no_strata = not strata
     d = df
-    if not strata:
+    if no_strata:
         d = d.withColumn("_all", F.lit(0))
         strata = ["_all"]
     d = d.withColumn("_u", uniform(seed, salt, *id_cols)).withColumn(
@@ -111,7 +113,10 @@ def exact_share_split(
         *strata, F.col("_b").alias("_edge"), (F.col("_t") - F.col("_before")).alias("_need")
     )
     # One edge row per stratum (none when its target is 0), joined on the strata.
-    marked = d.join(edges, strata, "left")
+    # Without strata every row shares one key and there is at most one edge
+    # row, so it is broadcast; with strata Spark picks the join from measured
+    # sizes, and adaptive execution splits a partition holding a hot stratum.
+    marked = d.join(F.broadcast(edges) if no_strata else edges, strata, "left")
     clear = marked.where(F.col("_edge").isNull() | (F.col("_b") != F.col("_edge"))).withColumn(
         split_col, F.when(F.col("_b") < F.col("_edge"), F.lit(chosen)).otherwise(F.lit(rest))
     )
