@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, packing, secrets
+from marquee.llm import decontamination, packing, pseudonyms, quality, repeats, secrets
 from marquee.session import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -24,6 +25,36 @@ def _span_list(spans: Column) -> Column:
     )
 
 
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal values replaced.
+
+    The key is the session's ``marquee.pseudonym.key``; without one, a random key links
+    equal values within this result only.
+    """
+    key = spark.conf.get("marquee.pseudonym.key", None) or token_hex(16)
+    return pseudonyms.pseudonymize(read_table(spark, folder, "documents"), key)
+
+
+def held_out(doc_id: Column) -> Column:
+    """The quarter of documents whose labels are kept for measuring a model."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> quality.QualityModel:
+    """A quality model learned from the labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return quality.train_quality(read_table(spark, folder, "documents") if docs is None else docs, labels)
+
+
+def document_quality(spark: SparkSession, folder: str, least: float = 0.7) -> DataFrame:
+    """Per document, the chance that its text is good and whether it reaches ``least``."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, folder))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of secrets of each known form and all spans found."""
     found = secrets.scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -51,3 +82,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words earlier passages already hold and a digest of the words left."""
+    cut = repeats.cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    space = r"[\x20\x09-\x0D]+"
+    kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), space, " "), "^ | $", "")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

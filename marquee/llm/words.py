@@ -117,11 +117,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = len(hashes) - width + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for step in range(width):
-        total *= _FACTOR
-        total += hashes[step : step + count]
-    return mixed(total)
+    # Sums over runs of 1, 2, 4, ... words are combined to the width asked for.
+    total, done, run, size = np.zeros(len(hashes), np.uint64), 0, hashes, 1
+    while True:
+        if width & size:
+            total = total[: len(run) - done] * np.uint64(pow(int(_FACTOR), size, 1 << 64)) + run[done:]
+            done += size
+        if done == width:
+            return mixed(total[:count])
+        run = run[: len(run) - size] * np.uint64(pow(int(_FACTOR), size, 1 << 64)) + run[size:]
+        size *= 2
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
