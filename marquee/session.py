@@ -70,6 +70,12 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the shared folder (not created)."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
