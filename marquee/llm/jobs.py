@@ -8,7 +8,7 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, packing, pseudonyms, quality, repeats, secrets
+from marquee.llm import decontamination, near_copies, packing, pseudonyms, quality, repeats, secrets
 from marquee.session import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -90,3 +90,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     space = r"[\x20\x09-\x0D]+"
     kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), space, " "), "^ | $", "")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the size of its shingle set and the class of near copies it belongs to."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"))
