@@ -21,9 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lists with at most this many genres are matched by broadcasting the list;
-# longer lists are matched with an n-gram equi-join instead.
-GENRE_BROADCAST_LIMIT = 10_000
+# Genres are joined with movies on their first characters, at most so many.
+GRAM = 3
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -59,47 +58,23 @@ def items_in_genre(movies: DataFrame, genre: str) -> DataFrame:
 def most_rated_in_genre(movies: DataFrame, ratings: DataFrame, genre: str, n: int = 20) -> DataFrame:
     """The n most-rated catalogued movies of one genre (substring match)."""
     in_genre = items_in_genre(movies, genre).select("movie_id", "title", "genres")
-    counts = rating_counts(ratings.join(in_genre.select("movie_id"), "movie_id", "left_semi"))
-    top = _ranked(counts.join(in_genre, "movie_id"), n, [F.desc("n_ratings"), F.asc("movie_id")])
+    top = _ranked(rating_counts(ratings).join(in_genre, "movie_id"), n, [F.desc("n_ratings"), F.asc("movie_id")])
     return top.select(F.col("rank").cast("int"), "movie_id", "title", "genres", "n_ratings")
 
 
 def genre_matches(movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """(genre, movie columns...) for every movie whose genres contain the genre.
+    """(movie columns..., genre) for every movie whose genres contain the genre.
 
-    A short genre list is broadcast to every task and tested with ``contains``;
-    its length is checked first.  A long list is matched by an equi-join on the
-    genre's first three characters against every 3-gram (and shorter prefix
-    gram) of the movie's genres string, then confirmed with ``contains``.
+    An equi-join on the genre's first characters against every run of up to that many
+    characters in the movie's genres string finds the candidates, whatever the length of
+    the list; ``contains`` confirms them. The empty genre is in every string but no null.
     """
-    n_genres = genres.limit(GENRE_BROADCAST_LIMIT + 1).count()
-    if n_genres <= GENRE_BROADCAST_LIMIT:
-        return movies.join(F.broadcast(genres), movies["genres"].contains(genres["genre"]))
-    return _genre_matches_by_ngram(movies, genres)
-
-
-def _genre_matches_by_ngram(movies: DataFrame, genres: DataFrame) -> DataFrame:
-    gram = 3
-    keyed = genres.withColumn("_gram", F.substring("genre", 1, gram))
-    text_len = F.length("genres")
-    grams = F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(text_len, F.lit(1))),
-                lambda i: F.array(
-                    *[F.substring(F.col("genres"), i, size) for size in range(1, gram + 1)]
-                ),
-            )
-        )
-    )
-    exploded = movies.where(F.col("genres").isNotNull()).withColumn("_gram", F.explode(grams))
-    matched = exploded.join(keyed, "_gram").where(F.col("genres").contains(F.col("genre")))
-    # An empty genre is contained in every string and has no gram to join on.
-    empty = movies.where(F.col("genres").isNotNull()).join(
-        F.broadcast(genres.where(F.length("genre") == 0)), how="cross"
-    )
-    cols = movies.columns + ["genre"]
-    return matched.select(*cols).dropDuplicates(["movie_id", "genre"]).unionByName(empty.select(*cols))
+    keyed = genres.select("genre", F.substring("genre", 1, GRAM).alias("_gram"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("genres"), F.lit(1)))
+    runs = F.flatten(F.transform(starts, lambda i: F.array(
+        *[F.substring(F.col("genres"), i, F.lit(size)) for size in range(GRAM + 1)])))
+    cut = movies.where(F.col("genres").isNotNull()).withColumn("_gram", F.explode(F.array_distinct(runs)))
+    return cut.join(keyed, "_gram").where(F.col("genres").contains(F.col("genre"))).drop("_gram")
 
 
 def top_movies_per_genre(genres: DataFrame, movies: DataFrame, ratings: DataFrame, n: int = 20) -> DataFrame:
@@ -112,13 +87,13 @@ def top_movies_per_genre(genres: DataFrame, movies: DataFrame, ratings: DataFram
 
 def movie_by_id(movies: DataFrame, ids: DataFrame) -> DataFrame:
     """Catalogue rows whose movie_id is among ``ids`` (column movie_id)."""
-    wanted = ids.select("movie_id").where(F.col("movie_id").isNotNull())
+    wanted = ids.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
     return movies.join(wanted, "movie_id", "left_semi").select("movie_id", "title", "genres")
 
 
 def ratings_for_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Every ratings row whose user_id is among ``users`` (column user_id)."""
-    wanted = users.select("user_id").where(F.col("user_id").isNotNull())
+    wanted = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     return ratings.join(wanted, "user_id", "left_semi").select(*ratings.columns)
 
 
@@ -194,11 +169,13 @@ def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         "movie_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")
     )
     rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id", "rating")
-    return rated.join(tokens, "movie_id").groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
-    )
+    by_movie = rated.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total"))
+    sums = by_movie.join(tokens, "movie_id").groupBy("genre").agg(
+        F.sum("n").alias("n_ratings"), F.try_divide(F.sum("total"), F.sum("n_rated")).alias("mean_rating"))
+    raters = rated.select("movie_id", "user_id").distinct().join(tokens, "movie_id").groupBy("genre").agg(
+        F.count_distinct("user_id").alias("n_users"))
+    return sums.join(raters, "genre").select("genre", "n_ratings", "n_users", "mean_rating")
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:

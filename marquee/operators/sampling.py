@@ -3,8 +3,7 @@
 Every draw is ``uniform(seed, salt, identity)`` (see ``functions.hashing``).
 The identity of a row is either a unique key (``id_cols``), or, for tables
 without one, the row's values plus a copy number that tells identical rows
-apart.  Tables read from files can instead use the row's position in its file
-(``session.read_table_with_position``), which needs no shuffle at all.
+apart, so a draw does not change when the table is rewritten or grows.
 
 Exact-size splits (a test side of exactly round(share * n) rows per stratum)
 are computed without ranking a whole stratum in one task: a histogram of the

@@ -14,7 +14,6 @@ fitted.
 from __future__ import annotations
 
 import logging
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import classify, features, neighbours, sampling
-from marquee.session import fresh_dir, read_table, stable_dir
+from marquee.session import fresh_dir, read_table, stable_dir, table_stamp
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +36,8 @@ _CACHE: dict[tuple, object] = {}
 
 
 def _cached(spark: SparkSession, folder: str, name: str, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), name)
+    stamps = [table_stamp(spark, folder, table) for table in ("measurements", "flowers")]
+    key = (spark.sparkContext.applicationId, *stamps, name)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
@@ -172,7 +172,7 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature weight (feature -1: intercept) of each logistic model."""
     rows = []
     for c, model in _logistic_models(spark, folder).items():
-        rows += [(c, i, float(w)) for i, w in enumerate(model.coefficients.toArray())]
+        rows += [(c, i, float(w)) for i, w in enumerate(model.weights)]
         rows.append((c, -1, float(model.intercept)))
     return spark.createDataFrame(rows, "c double, feature int, coefficient double")
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import recommend, sampling
-from marquee.session import POSITION_COLS, read_table, read_table_with_position, stable_dir
+from marquee.session import folder_tag, path_exists, read_table, stable_dir, table_stamp
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +36,11 @@ BLOCKS_SETTING = "marquee.als.blocks"
 def split_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Valid ratings labelled 'train' or 'test' (80/20), repeatably.
 
-    ``ratings`` carries the position columns, which identify each stored row
-    (repeated rows included) without a shuffle.
+    A row's side depends on its values, and among equal rows on the copy number, so
+    rows keep their side when the table is rewritten or grows.
     """
-    valid = recommend.valid_ratings(ratings)
-    return sampling.weighted_split(valid, SPLIT_WEIGHTS, seed, id_cols=POSITION_COLS, salt="ratings-split")
+    valid = recommend.valid_ratings(ratings).select("user_id", "movie_id", "rating", "rated_at")
+    return sampling.weighted_split(valid, SPLIT_WEIGHTS, seed, salt="ratings-split")
 
 
 @dataclass
@@ -59,26 +58,23 @@ def _blocks(spark: SparkSession) -> int | None:
     return int(value) if value else None
 
 
-def _fingerprint(folder: str, params: dict) -> str:
-    path = os.path.join(folder, "ratings.parquet")
-    stamp = ""
-    if os.path.exists(path):
-        st = os.stat(path)
-        stamp = f"{st.st_size}:{int(st.st_mtime)}"
-    text = f"{os.path.abspath(folder)}|{stamp}|{sorted(params.items())}|{ALS_SEED}|{SPLIT_SEED}"
+def _fingerprint(spark: SparkSession, folder: str, params: dict) -> str:
+    stamp = table_stamp(spark, folder, "ratings")
+    text = f"{folder_tag(spark, folder)}|{stamp}|{sorted(params.items())}|{ALS_SEED}|{SPLIT_SEED}|by value"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def trained(spark: SparkSession, folder: str, params: dict) -> Trained:
     """The model for ``params`` on the folder's ratings: cached, else loaded, else fitted."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), tuple(sorted(params.items())))
+    tag = _fingerprint(spark, folder, params)
+    key = (spark.sparkContext.applicationId, tag)
     if key in _TRAINED:
         return _TRAINED[key]
-    split = split_ratings(read_table_with_position(spark, folder, "ratings"))
-    path = stable_dir(spark, f"recommender/{_fingerprint(folder, params)}")
-    try:
+    split = split_ratings(read_table(spark, folder, "ratings"))
+    path = stable_dir(spark, f"recommender/{tag}")
+    if path_exists(spark, f"{path}/metadata/_SUCCESS") and path_exists(spark, f"{path}/itemFactors/_SUCCESS"):
         model = recommend.load_model(path)
-    except Exception:
+    else:
         train = split.where(F.col("split") == "train")
         model = recommend.fit_als(train, seed=ALS_SEED, blocks=_blocks(spark), **params)
         recommend.save_model(model, path)
@@ -88,7 +84,7 @@ def trained(spark: SparkSession, folder: str, params: dict) -> Trained:
 
 def ratings_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid rating with its side of the 80/20 split."""
-    split = split_ratings(read_table_with_position(spark, folder, "ratings"))
+    split = split_ratings(read_table(spark, folder, "ratings"))
     return split.select("user_id", "movie_id", "rating", "rated_at", "split")
 
 

@@ -3,12 +3,12 @@
 Jobs that persist state (saved models, appended ratings, stream checkpoints,
 exported files) write below one shared folder.  On a cluster that folder is the
 one named by ``spark.checkpoint.dir``; it must live on a file system every
-executor can reach.  Only when the session names none (a local run or a test)
-is a private folder created, once per session.
+executor can reach.  A local session that names none gets a private folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -24,30 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-# Columns naming a row's file and its index in that file (see read_table_with_position).
-POSITION_COLS = ["_src_file", "_src_row"]
-
-
-def read_table_with_position(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like ``read_table`` plus the row's file name and index within the file.
-
-    The pair identifies a stored row, repeated rows included, independently of
-    how Spark splits the files into tasks, and it survives appends of new files.
-    Seeded samples and splits hash it instead of shuffling to number copies.
-    """
-    df = read_table(spark, folder, name)
-    return df.select(
-        *df.columns,
-        F.col("_metadata.file_name").alias(POSITION_COLS[0]),
-        F.col("_metadata.row_index").alias(POSITION_COLS[1]),
-    )
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context).  Sets a private folder only when neither exists.
+    context).  Without either, a local session gets a private folder and a
+    cluster session is an error, since its executors could not see one.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
@@ -61,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             base = os.path.dirname(current.rstrip("/"))
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         key = sc.applicationId
         if key not in _LOCAL_FALLBACK:
             _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="marquee-")
@@ -70,10 +54,36 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark reads."""
+def _located(spark: SparkSession, path: str):
+    """The path and its file system, whichever of those that Spark reads it is on."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(found), files
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _located(spark, path)
+    return files.exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found, files = _located(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
+def folder_tag(spark: SparkSession, folder: str) -> str:
+    """A short name for a folder, the same from every working directory."""
+    return hashlib.sha1(_located(spark, folder)[0].toString().encode()).hexdigest()[:12]
+
+
+def table_stamp(spark: SparkSession, folder: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or rewritten."""
+    found, files = _located(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    listed, stamps = files.listFiles(found, True), []
+    while listed.hasNext():
+        file = listed.next()
+        stamps.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(stamps)).encode()).hexdigest()[:16]
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

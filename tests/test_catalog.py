@@ -51,16 +51,11 @@ def test_genre_is_a_substring_match(spark):
     assert catalog.most_rated_in_genre(movies, ratings, "music").count() == 0
 
 
-def test_ngram_genre_path_equals_broadcast_path(spark, sf001):
-    from marquee.session import read_table
-
-    movies = read_table(spark, sf001, "movies")
-    genres = read_table(spark, sf001, "genre_list").unionByName(
-        spark.createDataFrame([("Sci",), ("a",), ("",)], "genre string")
-    )
-    fast = catalog.genre_matches(movies, genres).select("genre", "movie_id")
-    slow = catalog._genre_matches_by_ngram(movies, genres).select("genre", "movie_id")
-    assert sorted(fast.collect()) == sorted(slow.collect())
+def test_genre_join_equals_plain_substring_test(spark, sf0001):
+    movies, genres = jobs.read_table(spark, sf0001, "movies"), jobs.read_table(spark, sf0001, "genre_list")
+    got = {(r["movie_id"], r["genre"]) for r in catalog.genre_matches(movies, genres).collect()}
+    names = [g["genre"] for g in genres.collect()]
+    assert got == {(m["movie_id"], g) for m in movies.collect() for g in names if m["genres"] is not None and g in m["genres"]}
 
 
 def test_user_history_plans_partial_group_limit(spark, sf001):
@@ -88,3 +83,10 @@ def test_user_activity_profile_odd_rows(spark):
     assert (one.n_ratings, one.n_movies, one.first_rated_at, one.last_rated_at, one.mean_rating) == (3, 2, 3, 9, 3.0)
     two = got[2]
     assert (two.n_ratings, two.n_movies, two.first_rated_at, two.last_rated_at, two.mean_rating) == (1, 0, None, None, 3.0)
+
+
+def test_empty_and_short_genres_match_once(spark):
+    movies = spark.createDataFrame([(1, ""), (2, "Drama|War"), (3, None), (4, "Wa")], "movie_id long, genres string")
+    genres = spark.createDataFrame([("",), ("War",), ("a",), ("Drama|",)], "genre string")
+    got = sorted((r["movie_id"], r["genre"]) for r in catalog.genre_matches(movies, genres).collect())
+    assert got == [(1, ""), (2, ""), (2, "Drama|"), (2, "War"), (2, "a"), (4, ""), (4, "a")]

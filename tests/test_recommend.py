@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import recommend
 from marquee.plans import recommender_jobs as rj
-from marquee.plans import service_jobs
+from marquee.plans import sampling_jobs, service_jobs
+from marquee.session import read_table
 
 
 def _planted(spark, seed=0):
@@ -117,3 +118,15 @@ def test_top_n_exact_with_identical_vectors(spark):
             assert [round(ws[i], 9) for i in want] == [round(ws[i], 9) for i in have]
     by_movie = recommend.top_n(model, 5, "movie").groupBy("movie_id").count()
     assert by_movie.where("count != 5").count() == 0
+
+
+def test_rows_keep_their_side_when_the_table_is_rewritten_or_grows(spark, sf0001, tmp_path):
+    ratings = read_table(spark, sf0001, "ratings")
+    before = rj.ratings_train_test_split(spark, sf0001)
+    sample = sampling_jobs.ratings_sample(spark, sf0001)
+    added = spark.createDataFrame([(10**6 + i, 5, 4.0, 1_700_000_000) for i in range(50)], "user_id long, movie_id long, rating double, rated_at long")
+    folder = str(tmp_path)
+    ratings.unionByName(added).repartition(3).write.parquet(f"{folder}/ratings.parquet")
+    after = rj.ratings_train_test_split(spark, f"file://{folder}")
+    assert before.exceptAll(after).isEmpty() and after.count() == before.count() + 50
+    assert sample.exceptAll(sampling_jobs.ratings_sample(spark, folder)).isEmpty()

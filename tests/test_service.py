@@ -120,3 +120,12 @@ def catalog_popular(spark, folder):
     from marquee.plans import catalog_jobs
 
     return catalog_jobs.popular_movies(spark, folder).collect()
+
+
+def test_later_forms_get_ids_of_their_own(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([(7, 1, 4.0, 1)], "user_id long, movie_id long, rating double, rated_at long").write.parquet(f"{folder}/ratings.parquet")
+    forms = spark.createDataFrame([(i, None) for i in range(6)], "form_id long, user_id long").withColumn("submitted_at", F.timestamp_seconds("form_id"))
+    first = {r["form_id"]: r["user_id"] for r in service_jobs.registered_ids(spark, folder, forms.where("form_id < 3")).collect()}
+    both = {r["form_id"]: r["user_id"] for r in service_jobs.registered_ids(spark, folder, forms).collect()}
+    assert first == {0: 8, 1: 9, 2: 10} and both == first | {3: 11, 4: 12, 5: 13}

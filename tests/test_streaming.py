@@ -100,3 +100,9 @@ def test_rating_stream_appends_once(spark, sf001):
     assert _rows(got) == _rows(want)
     again = stream_jobs.rating_stream_retrain(spark, sf001)
     assert again.count() == want.count()
+
+
+def test_streams_read_a_folder_named_by_uri(spark, sf0001, tmp_path):
+    lines = read_table(spark, sf0001, "tick_lines")
+    lines.repartition(2).write.parquet(str(tmp_path / "tick_lines.parquet"))
+    assert stream_jobs.tick_stream_decode(spark, f"file://{tmp_path}").count() == lines.count()
