@@ -1,7 +1,8 @@
 """Collaborative filtering with MLlib's alternating least squares.
 
-* Inputs are explicit ratings (user_id, movie_id, rating); ids must fit in 32
-  bits, which ALS requires, so rows outside that range are not trainable.
+* Inputs are explicit ratings (user_id, movie_id, rating) with ids of any size.
+  ALS itself takes 32-bit ids, so it is fitted on consecutive codes of the ids,
+  and its factors are kept under the ids of the ratings.
 * Scoring joins pairs to the model's factor tables and takes the dot product
   in SQL, so any table of pairs can be scored (NULL ids and unknown ids just
   find no factors) without collecting anything.
@@ -13,13 +14,24 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-INT_MAX = 2**31 - 1
+from marquee.operators.ordering import number_rows
+
+
+@dataclass
+class FactorModel:
+    """Factor vectors by user and movie id, each a table (id long, features array<float>)."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+    rank: int
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -29,12 +41,10 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def trainable(ratings: DataFrame) -> DataFrame:
-    """Valid rows whose ids fit ALS's 32-bit id space, as (user_id, movie_id, rating)."""
-    in_range = F.col("user_id").between(-INT_MAX, INT_MAX) & F.col("movie_id").between(-INT_MAX, INT_MAX)
-    return valid_ratings(ratings).where(in_range).select(
-        F.col("user_id").cast("int"), F.col("movie_id").cast("int"), F.col("rating").cast("double")
-    )
+def _codes(ratings: DataFrame, column: str, code: str) -> DataFrame:
+    """A 32-bit code for every distinct id; more ids than codes are an error."""
+    ids = ratings.select(F.col(column).cast("long")).distinct()
+    return number_rows(ids, [F.asc(column)], code).withColumn(code, F.col(code).cast("int"))
 
 
 def fit_als(
@@ -44,11 +54,11 @@ def fit_als(
     reg_param: float = 0.01,
     seed: int = 0,
     blocks: int | None = None,
-) -> ALSModel:
-    """Explicit-feedback ALS; cold-start rows are dropped when predicting."""
+) -> FactorModel:
+    """Explicit-feedback ALS on the valid rows of ``train``."""
     als = ALS(
-        userCol="user_id",
-        itemCol="movie_id",
+        userCol="_user",
+        itemCol="_movie",
         ratingCol="rating",
         rank=rank,
         maxIter=max_iter,
@@ -56,25 +66,28 @@ def fit_als(
         seed=seed,
         implicitPrefs=False,
         nonnegative=False,
-        coldStartStrategy="drop",
     )
     if blocks:
         als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    return als.fit(trainable(train))
+    valid = valid_ratings(train)
+    users, movies = _codes(valid, "user_id", "_user"), _codes(valid, "movie_id", "_movie")
+    coded = valid.join(users, "user_id").join(movies, "movie_id")
+    fitted = als.fit(coded.select("_user", "_movie", F.col("rating").cast("double")))
+
+    def by_id(factors: DataFrame, codes: DataFrame, column: str, code: str) -> DataFrame:
+        named = factors.withColumnRenamed("id", code).join(codes, code)
+        return named.select(F.col(column).alias("id"), "features")
+
+    return FactorModel(
+        by_id(fitted.userFactors, users, "user_id", "_user"),
+        by_id(fitted.itemFactors, movies, "movie_id", "_movie"),
+        rank,
+    )
 
 
-def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
+def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
     """Rows whose user and movie both have factors, plus ``prediction`` (double)."""
-    in_range = F.col("user_id").between(-INT_MAX, INT_MAX) & F.col("movie_id").between(-INT_MAX, INT_MAX)
-    ids = rows.where(in_range).withColumn("user_id", F.col("user_id").cast("int")).withColumn(
-        "movie_id", F.col("movie_id").cast("int")
-    )
-    scored = model.setColdStartStrategy("drop").transform(ids)
-    return (
-        scored.withColumn("user_id", F.col("user_id").cast("long"))
-        .withColumn("movie_id", F.col("movie_id").cast("long"))
-        .withColumn("prediction", F.col("prediction").cast("double"))
-    )
+    return score_pairs(model, rows).where("known").drop("known")
 
 
 def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "prediction") -> Column:
@@ -87,16 +100,16 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """``pairs`` plus ``known`` and ``prediction`` (NULL when not known).
 
     Joins each pair to the user and item factor tables; ``known`` is true when
-    both have factors.  Pairs with NULL or out-of-range ids are simply unknown.
+    both have factors.  Pairs with NULL ids are simply unknown.
     """
-    users = model.userFactors.select(F.col("id").cast("long").alias("_u"), F.col("features").alias("_uf"))
-    items = model.itemFactors.select(F.col("id").cast("long").alias("_i"), F.col("features").alias("_if"))
-    joined = pairs.join(users, pairs["user_id"] == users["_u"], "left").join(
-        items, pairs["movie_id"] == items["_i"], "left"
+    users = model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
+    items = model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_if"))
+    joined = pairs.join(users, F.col("user_id") == F.col("_u"), "left").join(
+        items, F.col("movie_id") == F.col("_i"), "left"
     )
     known = F.col("_uf").isNotNull() & F.col("_if").isNotNull()
     return joined.select(
@@ -108,13 +121,15 @@ def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
 
 BLOCK_ROWS = 4096
 PAIRS_PER_TASK = 4
+# Keys of a block that are ranked together, which bounds the size of a score matrix.
+KEYS_AT_ONCE = 512
 
 
-def _select_classes(kid: np.ndarray, scores: np.ndarray, cid: np.ndarray, mult: np.ndarray, limit: int) -> pd.DataFrame:
-    """Per key row: classes in (score desc, id) order until multiplicities reach
-    ``limit``, plus every class tied with the last one kept."""
+def _select_classes(kid: np.ndarray, need: np.ndarray, scores: np.ndarray, cid: np.ndarray, mult: np.ndarray) -> pd.DataFrame:
+    """Per key row: classes in (score desc, id) order until multiplicities reach the
+    key's ``need``, plus every class tied with the last one kept."""
     n_keys, n_cls = scores.shape
-    m = min(limit, n_cls)
+    m = min(int(need.max()), n_cls)
     if m < n_cls:
         part = np.argpartition(-scores, m - 1, axis=1)[:, :m]
     else:
@@ -123,8 +138,7 @@ def _select_classes(kid: np.ndarray, scores: np.ndarray, cid: np.ndarray, mult:
     order = np.lexsort((cid[part], -top), axis=1)
     part = np.take_along_axis(part, order, 1)
     top = np.take_along_axis(scores, part, 1)
-    cum = np.cumsum(mult[part], axis=1)
-    reached = cum >= limit
+    reached = np.cumsum(mult[part], axis=1) >= need[:, None]
     cut = np.where(reached.any(axis=1), reached.argmax(axis=1), m - 1)
     last = top[np.arange(n_keys), cut]
     n_tied_or_better = (scores >= last[:, None]).sum(axis=1)
@@ -140,98 +154,115 @@ def _select_classes(kid: np.ndarray, scores: np.ndarray, cid: np.ndarray, mult:
     r_idx = np.concatenate(out_rows)
     c_idx = np.concatenate(out_cls)
     return pd.DataFrame(
-        {"_k": kid[r_idx], "_c": cid[c_idx], "_s": scores[r_idx, c_idx], "_m": mult[c_idx]}
+        {"_k": kid[r_idx], "_need": need[r_idx], "_c": cid[c_idx], "_s": scores[r_idx, c_idx], "_m": mult[c_idx]}
     )
 
 
-def _blocked(factors: DataFrame, n_blocks: int, id_col: str, features: str) -> DataFrame:
-    """Factor rows packed into ``n_blocks`` hash-balanced blocks (block id, ids, matrix)."""
-    keyed = factors.withColumn("_blk", F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).cast("int"))
-    return keyed.groupBy("_blk").agg(
-        F.collect_list(F.struct(F.col(id_col).alias("i"), F.col(features).alias("f"))).alias("_rows")
-    )
+def _blocked(factors: DataFrame, n_blocks: int, id_col: str, weight: str, block: str, rows: str) -> DataFrame:
+    """Factor rows packed into ``n_blocks`` hash-balanced blocks (block id, rows)."""
+    keyed = factors.withColumn(block, F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).cast("int"))
+    packed = F.struct(F.col(id_col).alias("i"), F.col(weight).alias("w"), F.col("features").alias("f"))
+    return keyed.groupBy(block).agg(F.collect_list(packed).alias(rows))
 
 
-def top_n(model: ALSModel, n: int, side: str = "user", keys: DataFrame | None = None) -> DataFrame:
+def _score_blocks(batches):
+    for pdf in batches:
+        for krows, crows in zip(pdf["_krows"], pdf["_crows"]):
+            kid = np.array([r["i"] for r in krows], dtype=np.int64)
+            need = np.array([r["w"] for r in krows], dtype=np.int64)
+            kmat = np.array([r["f"] for r in krows], dtype=np.float64)
+            cid = np.array([r["i"] for r in crows], dtype=np.int64)
+            mult = np.array([r["w"] for r in crows], dtype=np.int64)
+            cmat = np.array([r["f"] for r in crows], dtype=np.float64)
+            by_need = np.argsort(need, kind="stable")
+            for at in range(0, len(kid), KEYS_AT_ONCE):
+                few = by_need[at : at + KEYS_AT_ONCE]
+                yield _select_classes(kid[few], need[few], kmat[few] @ cmat.T, cid, mult)
+
+
+def top_n(
+    model: FactorModel, n: int, side: str = "user", keys: DataFrame | None = None, exclude: DataFrame | None = None
+) -> DataFrame:
     """Top n of the other side for every key of ``side`` ('user' or 'movie').
 
     Returns (key, rank, other, score): the n highest dot products, ties by the
     smaller other id, ranks 1..n.  ``keys`` (a frame with the key column)
-    restricts the keys; keys without factors yield no rows.
+    restricts the keys; keys without factors yield no rows.  ``exclude`` (a
+    frame of user_id and movie_id) names pairs to leave out of the lists.
 
     Exact, and bounded per key even when many rows share one factor vector
     (rows with identical training data get identical factors):
 
     1. Identical vectors of the other side form one class, with its
-       multiplicity and its n smallest member ids.
+       multiplicity and its smallest member ids.  A key needs n members, and
+       one more for each of its excluded pairs.
     2. Key blocks meet class blocks (every pair once: exact top-n needs every
-       score) and one matrix product per pair scores them; per key, classes
-       are kept in score order until their multiplicities reach n, plus
-       every class tied with the last one kept.
+       score) and one matrix product per pair scores them where they meet; per
+       key, classes are kept in score order until their multiplicities reach
+       the need, plus every class tied with the last one kept.
     3. The kept classes of a key, merged over blocks, are cut the same way
-       and expanded to their member ids; the n best (score, id) win.
+       and expanded to their member ids; excluded pairs go and the n best
+       (score, id) win.
     """
     key, other = ("user_id", "movie_id") if side == "user" else ("movie_id", "user_id")
     key_f, other_f = (model.userFactors, model.itemFactors) if side == "user" else (model.itemFactors, model.userFactors)
-    key_f = key_f.select(F.col("id").cast("long").alias("_k"), "features")
+    key_f = key_f.select(F.col("id").alias("_k"), "features")
     if keys is not None:
         wanted = keys.select(F.col(key).cast("long").alias("_k")).where(F.col("_k").isNotNull()).distinct()
         key_f = key_f.join(wanted, "_k", "left_semi")
-    other_f = other_f.select(F.col("id").cast("long").alias("_o"), "features")
+    key_f = key_f.withColumn("_need", F.lit(int(n)).cast("long"))
+    if exclude is not None:
+        exclude = exclude.select(F.col(key).alias("_k"), F.col(other).alias("_o")).distinct()
+        left_out = exclude.groupBy("_k").agg(F.count(F.lit(1)).alias("_out"))
+        key_f = key_f.join(left_out, "_k", "left").select(
+            "_k", "features", (F.col("_need") + F.coalesce("_out", F.lit(0))).alias("_need"))
+    other_f = other_f.select(F.col("id").alias("_o"), "features")
     classes = other_f.groupBy("features").agg(F.min("_o").alias("_c"), F.count(F.lit(1)).alias("_m"))
-    members = other_f.join(classes.select("features", "_c"), "features").select("_c", "_o")
-    in_class = Window.partitionBy("_c").orderBy("_o")
-    smallest = members.withColumn("_r", F.row_number().over(in_class)).where(F.col("_r") <= n).drop("_r")
 
-    n_keys = key_f.count()
+    n_keys, most = key_f.agg(F.count(F.lit(1)), F.max("_need")).first()
     n_classes = classes.count()
     if n_keys == 0 or n_classes == 0:
         schema = f"{key} long, rank int, {other} long, score double"
         return key_f.sparkSession.createDataFrame([], schema)
-    kb = _blocked(key_f, max(1, -(-n_keys // BLOCK_ROWS)), "_k", "features").select(
-        F.col("_blk").alias("_kb"), F.col("_rows").alias("_krows")
-    )
-    n_cb = max(1, -(-n_classes // BLOCK_ROWS))
-    cb = _blocked(classes.select("_c", F.struct("features", "_m").alias("features")), n_cb, "_c", "features")
-    cb = cb.select(F.col("_blk").alias("_cb"), F.col("_rows").alias("_crows"))
-    pairs = kb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))).join(cb, "_cb")
-    # A few block pairs per task keeps each Arrow batch small.
-    n_pairs = (-(-n_keys // BLOCK_ROWS)) * n_cb
-    pairs = pairs.repartitionByRange(max(1, -(-n_pairs // PAIRS_PER_TASK)), "_kb", "_cb")
-    limit = int(n)
-
-    def score_blocks(batches):
-        for pdf in batches:
-            frames = []
-            for krows, crows in zip(pdf["_krows"], pdf["_crows"]):
-                kid = np.array([r["i"] for r in krows], dtype=np.int64)
-                kmat = np.array([r["f"] for r in krows], dtype=np.float64)
-                cid = np.array([r["i"] for r in crows], dtype=np.int64)
-                cmat = np.array([r["f"]["features"] for r in crows], dtype=np.float64)
-                mult = np.array([r["f"]["_m"] for r in crows], dtype=np.int64)
-                frames.append(_select_classes(kid, kmat @ cmat.T, cid, mult, limit))
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-
-    cand = pairs.mapInPandas(score_blocks, "_k long, _c long, _s double, _m long")
+    members = other_f.join(classes.select("features", "_c"), "features").select("_c", "_o")
+    in_class = Window.partitionBy("_c").orderBy("_o")
+    smallest = members.withColumn("_r", F.row_number().over(in_class)).where(F.col("_r") <= most)
+
+    n_kb, n_cb = -(-n_keys // BLOCK_ROWS), -(-n_classes // BLOCK_ROWS)
+    parts = -(-(n_kb * n_cb) // PAIRS_PER_TASK)
+    kb = _blocked(key_f, n_kb, "_k", "_need", "_kb", "_krows")
+    cb = _blocked(classes, n_cb, "_c", "_m", "_cb", "_crows")
+    kb = kb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))).repartition(parts, "_kb", "_cb")
+    cb = cb.withColumn("_kb", F.explode(F.sequence(F.lit(0), F.lit(n_kb - 1)))).repartition(parts, "_kb", "_cb")
+    met = kb.join(cb, ["_kb", "_cb"]).select("_krows", "_crows")
+    cand = met.mapInPandas(_score_blocks, "_k long, _need long, _c long, _s double, _m long")
+
     by_score = Window.partitionBy("_k").orderBy(F.desc("_s"), F.asc("_c"))
     running = by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = cand.withColumn("_before", F.sum("_m").over(running) - F.col("_m"))
-    cut = cand.withColumn("_last", F.min(F.when(F.col("_before") < limit, F.col("_s"))).over(Window.partitionBy("_k")))
-    chosen = cut.where(F.col("_s") >= F.col("_last")).select("_k", "_c", "_s")
-    expanded = chosen.join(smallest, "_c")
+    within = F.when(F.col("_before") < F.col("_need"), F.col("_s"))
+    cut = cand.withColumn("_last", F.min(within).over(Window.partitionBy("_k")))
+    chosen = cut.where(F.col("_s") >= F.col("_last")).select("_k", "_need", "_c", "_s")
+    expanded = chosen.join(smallest, "_c").where(F.col("_r") <= F.col("_need"))
+    if exclude is not None:
+        expanded = expanded.join(exclude, ["_k", "_o"], "left_anti")
     ranked = expanded.withColumn(
         "rank", F.row_number().over(Window.partitionBy("_k").orderBy(F.desc("_s"), F.asc("_o")))
-    ).where(F.col("rank") <= limit)
+    ).where(F.col("rank") <= n)
     return ranked.select(
         F.col("_k").alias(key), F.col("rank").cast("int"), F.col("_o").alias(other), F.col("_s").alias("score")
     )
 
 
-def save_model(model: ALSModel, path: str) -> str:
-    model.write().overwrite().save(path)
+def save_model(model: FactorModel, path: str) -> str:
+    """Write the factor tables below ``path``, replacing a model saved there before."""
+    model.userFactors.write.mode("overwrite").parquet(f"{path}/userFactors")
+    model.itemFactors.write.mode("overwrite").parquet(f"{path}/itemFactors")
     return path
 
 
-def load_model(path: str) -> ALSModel:
-    return ALSModel.load(path)
+def load_model(path: str) -> FactorModel:
+    spark = SparkSession.active()
+    users, movies = (spark.read.parquet(f"{path}/{name}") for name in ("userFactors", "itemFactors"))
+    first = users.select(F.size("features")).first()
+    return FactorModel(users, movies, first[0] if first else 0)

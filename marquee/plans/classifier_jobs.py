@@ -170,13 +170,32 @@ def logistic_regression_eval(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature weight (feature -1: intercept) of each logistic model."""
+    return _coefficients(spark, _logistic_models(spark, folder))
+
+
+def _coefficients(spark: SparkSession, models: dict[float, classify.LogisticModel]) -> DataFrame:
     rows = []
-    for c, model in _logistic_models(spark, folder).items():
+    for c, model in models.items():
         rows += [(c, i, float(w)) for i, w in enumerate(model.weights)]
         rows.append((c, -1, float(model.intercept)))
     return spark.createDataFrame(rows, "c double, feature int, coefficient double")
 
 
+def logistic_l1_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature weight (feature -1: intercept) of L1 logistic models; ``selected`` weights are not 0.
+
+    The train and test accuracy of every model is logged.
+    """
+    split = stratified_split(spark, folder)
+    models = _cached(spark, folder, "logistic-l1", lambda: classify.fit_logistic_path(
+        _train(split), LOGISTIC_CS, fit=classify.fit_logistic_l1))
+    for c, model in models.items():
+        accuracy = classify.accuracy_by_split(classify.predict(model, split)).first()
+        log.info("L1 logistic C=%s: train accuracy %s, test accuracy %s", c, *accuracy)
+    selected = F.when(F.col("feature") >= 0, F.col("coefficient") != 0)
+    return _coefficients(spark, models).withColumn("selected", selected)
+
+
 # Trees and forests ----------------------------------------------------------------
 
 

@@ -1,9 +1,9 @@
 """Recommender jobs: split, train, evaluate, score and recommend.
 
-Two model settings are used, as the two original programs do: the evaluation
-model (rank 10, 5 iterations, regularisation 0.01) and the service model (rank
-10, 9 iterations, regularisation 0.05).  Both train on the 80% side of the
-same seeded split of the valid ratings.
+Two model settings are used: the evaluation model (rank 10, 5 iterations,
+regularisation 0.01) and the service model (rank 10, 9 iterations,
+regularisation 0.05).  Both train on the 80% side of the same seeded split of
+the valid ratings.
 
 A fitted model is kept for the session and saved below the shared folder, so
 the queries that use one model fit it once.
@@ -15,11 +15,11 @@ import hashlib
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import recommend, sampling
+from marquee.operators.ordering import number_rows
 from marquee.session import folder_tag, path_exists, read_table, stable_dir, table_stamp
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def split_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 @dataclass
 class Trained:
-    model: ALSModel
+    model: recommend.FactorModel
     split: DataFrame
     model_path: str
 
@@ -60,7 +60,7 @@ def _blocks(spark: SparkSession) -> int | None:
 
 def _fingerprint(spark: SparkSession, folder: str, params: dict) -> str:
     stamp = table_stamp(spark, folder, "ratings")
-    text = f"{folder_tag(spark, folder)}|{stamp}|{sorted(params.items())}|{ALS_SEED}|{SPLIT_SEED}|by value"
+    text = f"{folder_tag(spark, folder)}|{stamp}|{sorted(params.items())}|{ALS_SEED}|{SPLIT_SEED}|by value and id"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -72,13 +72,11 @@ def trained(spark: SparkSession, folder: str, params: dict) -> Trained:
         return _TRAINED[key]
     split = split_ratings(read_table(spark, folder, "ratings"))
     path = stable_dir(spark, f"recommender/{tag}")
-    if path_exists(spark, f"{path}/metadata/_SUCCESS") and path_exists(spark, f"{path}/itemFactors/_SUCCESS"):
-        model = recommend.load_model(path)
-    else:
+    if not path_exists(spark, f"{path}/itemFactors/_SUCCESS"):  # the part of a model that is written last
         train = split.where(F.col("split") == "train")
         model = recommend.fit_als(train, seed=ALS_SEED, blocks=_blocks(spark), **params)
         recommend.save_model(model, path)
-    _TRAINED[key] = Trained(model, split, path)
+    _TRAINED[key] = Trained(recommend.load_model(path), split, path)
     return _TRAINED[key]
 
 
@@ -93,7 +91,7 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_train_test_split(spark, folder).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _evaluation(split: DataFrame, model: ALSModel) -> DataFrame:
+def _evaluation(split: DataFrame, model: recommend.FactorModel) -> DataFrame:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     preds = recommend.predict(model, test)
@@ -153,3 +151,43 @@ def recommend_user_subset(spark: SparkSession, folder: str, n: int = 10, how_man
         F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "rank", F.col("user_id").alias("other_id"), "score"
     )
     return users.unionByName(movies)
+
+
+def recommendation_list_eval(spark: SparkSession, folder: str, n: int = 10, liked_from: float = 4.0) -> DataFrame:
+    """Do top-n lists hold movies that users went on to like, against lists of the most-rated movies?
+
+    A user's liked movies are those of their test rows rated ``liked_from`` or more and not in their
+    train rows. Both lists leave out the movies of the user's train rows. Per user the shorter way to
+    the n most-rated unseen movies is taken: they stand among the first n + (movies seen) of all.
+    """
+    t = trained(spark, folder, SERVICE)
+    train = t.split.where(F.col("split") == "train")
+    seen = train.select("user_id", "movie_id").distinct()
+    liked = t.split.where((F.col("split") == "test") & (F.col("rating") >= liked_from))
+    liked = liked.select("user_id", "movie_id").distinct().join(seen, ["user_id", "movie_id"], "left_anti")
+    liked = liked.join(t.model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    people = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_liked"))
+
+    by_model = recommend.top_n(t.model, n, "user", people, exclude=seen)
+    counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    order = number_rows(counts, [F.desc("_n"), F.asc("movie_id")], "_at").select("_at", "movie_id")
+    spans = seen.join(people, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
+    first = spans.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_seen") + n)).alias("_at"))
+    unseen = first.join(order, "_at").join(seen, ["user_id", "movie_id"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("_at"))
+    by_count = unseen.withColumn("rank", place).where(F.col("rank") <= n)
+
+    listed = by_model.select("user_id", "movie_id", F.lit("model").alias("method")).unionByName(
+        by_count.select("user_id", "movie_id", F.lit("popular").alias("method")))
+    methods = ("model", "popular")
+    found = listed.join(liked, ["user_id", "movie_id"]).groupBy("user_id").agg(
+        *[F.count_if(F.col("method") == m).alias(m) for m in methods])
+    judged = people.join(found, "user_id", "left").na.fill(0, list(methods))
+    shares = judged.agg(F.count(F.lit(1)).alias("n_users"), *[
+        F.struct(
+            F.avg((F.col(m) > 0).cast("double")).alias("hit_rate"),
+            F.avg(F.col(m) / n).alias("precision"),
+            F.avg(F.col(m) / F.col("n_liked")).alias("recall"),
+        ).alias(m) for m in methods])
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("of")) for m in methods]))
+    return shares.select("n_users", each.alias("row")).select("row.method", "n_users", "row.of.*")

@@ -130,3 +130,62 @@ def test_rows_keep_their_side_when_the_table_is_rewritten_or_grows(spark, sf0001
     after = rj.ratings_train_test_split(spark, f"file://{folder}")
     assert before.exceptAll(after).isEmpty() and after.count() == before.count() + 50
     assert sample.exceptAll(sampling_jobs.ratings_sample(spark, folder)).isEmpty()
+
+
+def test_ids_of_any_size_get_recommendations(spark):
+    df, _ = _planted(spark, seed=4)
+    far = df.select((F.col("user_id") + 2**40).alias("user_id"), (F.col("movie_id") - 2**40).alias("movie_id"), "rating")
+    near, moved = (recommend.fit_als(rows, rank=3, max_iter=3, reg_param=0.05, seed=0) for rows in (df, far))
+    want = {(r[0] + 2**40, r[1], r[2] - 2**40) for r in recommend.top_n(near, 3).collect()}
+    assert {tuple(r)[:3] for r in recommend.top_n(moved, 3).collect()} == want
+    assert recommend.predict(moved, far).count() == df.count()
+
+
+def test_top_n_without_excluded_pairs(spark):
+    # Made-up factors: whole numbers, so that scores are exact and often tie; movies 0..39 share ten vectors.
+    rng = np.random.default_rng(5)
+    users = {i: [float(x) for x in rng.integers(-3, 4, 2)] for i in range(30)}
+    movies = {i: [float(i % 10 - 4), float(i % 3)] for i in range(40)}
+    tables = [spark.createDataFrame(list(t.items()), "id long, features array<float>") for t in (users, movies)]
+    out = {(u, m) for u in users for m in movies if rng.random() < u / 30}
+    exclude = spark.createDataFrame(sorted(out), "user_id long, movie_id long")
+    got = recommend.top_n(recommend.FactorModel(*tables, 2), 5, "user", exclude=exclude).collect()
+    want = []
+    for u, a in users.items():
+        scored = sorted((-sum(x * y for x, y in zip(a, b)), m) for m, b in movies.items() if (u, m) not in out)
+        want += [(u, rank, m, -s) for rank, (s, m) in enumerate(scored[:5], 1)]
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_recommendation_lists_against_plain_python(spark, sf0001):
+    t = rj.trained(spark, sf0001, rj.SERVICE)
+    rows = t.split.collect()
+    users = {r["id"]: np.array(r["features"], dtype=float) for r in t.model.userFactors.collect()}
+    movies = {r["id"]: np.array(r["features"], dtype=float) for r in t.model.itemFactors.collect()}
+    seen, liked, count = {}, {}, {}
+    for r in rows:
+        if r["split"] == "train":
+            seen.setdefault(r["user_id"], set()).add(r["movie_id"])
+            count[r["movie_id"]] = count.get(r["movie_id"], 0) + 1
+    for r in rows:
+        if r["split"] == "test" and r["rating"] >= 4 and r["user_id"] in users and r["movie_id"] not in seen[r["user_id"]]:
+            liked.setdefault(r["user_id"], set()).add(r["movie_id"])
+    shares = {"model": [], "popular": []}
+    for u, wanted in liked.items():
+        free = [m for m in movies if m not in seen[u]]
+        lists = {"model": sorted(free, key=lambda m: (-(users[u] @ movies[m]), m)), "popular": sorted(free, key=lambda m: (-count[m], m))}
+        for method, order in lists.items():
+            hits = len(wanted & set(order[:10]))
+            shares[method].append((hits > 0, hits / 10, hits / len(wanted)))
+    got = {r["method"]: tuple(r)[1:] for r in rj.recommendation_list_eval(spark, sf0001).collect()}
+    for method, each in shares.items():
+        assert got[method][0] == len(liked) and np.allclose(got[method][1:], np.mean(each, axis=0))
+
+
+def test_new_users_are_served_after_their_ratings_arrive(spark, sf0001):
+    recs = service_jobs.recommend_after_new_ratings(spark, sf0001)
+    first = recs.count()
+    top = read_table(spark, sf0001, "ratings").agg(F.max("user_id")).first()[0]
+    assert recs.where(F.col("new_user") != (F.col("user_id") > top)).isEmpty() and not recs.where("new_user").isEmpty()
+    assert recs.groupBy("user_id", "rank").count().where("count > 1").isEmpty()
+    assert service_jobs.recommend_after_new_ratings(spark, sf0001).count() == first

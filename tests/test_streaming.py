@@ -106,3 +106,17 @@ def test_streams_read_a_folder_named_by_uri(spark, sf0001, tmp_path):
     lines = read_table(spark, sf0001, "tick_lines")
     lines.repartition(2).write.parquet(str(tmp_path / "tick_lines.parquet"))
     assert stream_jobs.tick_stream_decode(spark, f"file://{tmp_path}").count() == lines.count()
+
+
+def test_lines_are_appended_once_over_restarts(spark, tmp_path):
+    # Made-up lines with every kind of line end, blanks, repeats and a form feed, which ends no line.
+    folder, sink, checkpoint = (str(tmp_path / name) for name in ("in", "sink", "checkpoint"))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_bytes("one\r\n\n two \rtwo\x0cé\none\n".encode())
+    first = stream_jobs.append_lines(spark, ticks.stream_lines(spark, "text", path=folder), sink, checkpoint)
+    want = ["", " two ", "one", "one", "two\x0cé"]
+    assert sorted(r["line"] for r in first.collect()) == want
+    (tmp_path / "in" / "b.txt").write_bytes(b"\tlast")
+    for _ in range(2):
+        lines = stream_jobs.append_lines(spark, ticks.stream_lines(spark, "text", path=folder), sink, checkpoint)
+        assert sorted(r["line"] for r in lines.collect()) == sorted([*want, "\tlast"])
