@@ -102,7 +102,9 @@ def _knn(spark: SparkSession, folder: str, split: DataFrame, k: int, tag: str, p
         # Distance work is per row, so spread the rows over at least the cluster's parallelism.
         spread = max(split.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
         rows_all = split.repartition(spread)
-        index = neighbours.build_index(_train(rows_all), "sample_id", "label")
+        # Exact search leaves out few cells here, so it fares better with fewer, larger ones.
+        density = 0.25 if probe is None else 1.0
+        index = neighbours.build_index(_train(rows_all), "sample_id", "label", density=density)
         rows = rows_all if probe is None else rows_all.where(F.col("split") == "test")
         return neighbours.nearest(index, rows, "sample_id", k, probe=probe).persist(StorageLevel.MEMORY_AND_DISK)
 
