@@ -167,13 +167,8 @@ def _blocked(factors: DataFrame, n_blocks: int, id_col: str, weight: str, block:
 
 def _score_blocks(batches):
     for pdf in batches:
-        for krows, crows in zip(pdf["_krows"], pdf["_crows"]):
-            kid = np.array([r["i"] for r in krows], dtype=np.int64)
-            need = np.array([r["w"] for r in krows], dtype=np.int64)
-            kmat = np.array([r["f"] for r in krows], dtype=np.float64)
-            cid = np.array([r["i"] for r in crows], dtype=np.int64)
-            mult = np.array([r["w"] for r in crows], dtype=np.int64)
-            cmat = np.array([r["f"] for r in crows], dtype=np.float64)
+        for kid, need, kmat, cid, mult, cmat in pdf.itertuples(index=False):
+            kmat, cmat = (f.astype(np.float64).reshape(len(i), -1) for f, i in ((kmat, kid), (cmat, cid)))
             by_need = np.argsort(need, kind="stable")
             for at in range(0, len(kid), KEYS_AT_ONCE):
                 few = by_need[at : at + KEYS_AT_ONCE]
@@ -234,7 +229,10 @@ def top_n(
     cb = _blocked(classes, n_cb, "_c", "_m", "_cb", "_crows")
     kb = kb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))).repartition(parts, "_kb", "_cb")
     cb = cb.withColumn("_kb", F.explode(F.sequence(F.lit(0), F.lit(n_kb - 1)))).repartition(parts, "_kb", "_cb")
-    met = kb.join(cb, ["_kb", "_cb"]).select("_krows", "_crows")
+    # Features travel as one flat array a block, which NumPy takes over as it is.
+    met = kb.join(cb, ["_kb", "_cb"]).select(*[
+        column for rows in ("_krows", "_crows") for column in (
+            F.col(f"{rows}.i").alias(f"i{rows}"), F.col(f"{rows}.w").alias(f"w{rows}"), F.flatten(f"{rows}.f").alias(f"f{rows}"))])
     cand = met.mapInPandas(_score_blocks, "_k long, _need long, _c long, _s double, _m long")
 
     by_score = Window.partitionBy("_k").orderBy(F.desc("_s"), F.asc("_c"))
