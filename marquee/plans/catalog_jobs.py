@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog
+from marquee.operators import audience, catalog
 from marquee.session import read_table
 
 DEFAULT_GENRE = "Music"
@@ -242,3 +242,23 @@ SELECT user_id, COUNT(*) AS n_ratings, COUNT(DISTINCT movie_id) AS n_movies,
        MIN(rated_at) AS first_rated_at, MAX(rated_at) AS last_rated_at, AVG(rating) AS mean_rating
 FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+
+def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every catalogued movie, the n movies whose audience overlaps most with its own."""
+    return audience.similar_movies(read_table(spark, folder, "movies"), read_table(spark, folder, "ratings"), n)
+
+
+SIMILAR_MOVIES_SQL = """
+WITH seen AS (SELECT DISTINCT user_id, movie_id FROM ratings JOIN movies USING (movie_id)
+              WHERE user_id IS NOT NULL AND rating <> 0),
+sizes AS (SELECT movie_id, COUNT(*) AS size FROM seen GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS other_id, COUNT(*) AS n_common
+          FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (SELECT p.*, n_common / (s.size + o.size - n_common) AS similarity
+           FROM pairs p JOIN sizes s ON s.movie_id = p.movie_id JOIN sizes o ON o.movie_id = other_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, n_common DESC, other_id) AS rank
+           FROM scored)
+SELECT r.movie_id, CAST(rank AS INTEGER) AS rank, other_id, title AS other_title, n_common, similarity
+FROM ranked r JOIN movies m ON m.movie_id = other_id WHERE rank <= 10
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog
+from marquee.operators import audience, catalog
 from marquee.plans import catalog_jobs as jobs
 
 CASES = [
@@ -24,6 +24,7 @@ CASES = [
     (jobs.genre_rating_summary, jobs.GENRE_RATING_SUMMARY_SQL),
     (jobs.rating_distribution, jobs.RATING_DISTRIBUTION_SQL),
     (jobs.user_activity_profile, jobs.USER_ACTIVITY_PROFILE_SQL),
+    (jobs.similar_movies, jobs.SIMILAR_MOVIES_SQL),
 ]
 
 
@@ -90,3 +91,9 @@ def test_empty_and_short_genres_match_once(spark):
     genres = spark.createDataFrame([("",), ("War",), ("a",), ("Drama|",)], "genre string")
     got = sorted((r["movie_id"], r["genre"]) for r in catalog.genre_matches(movies, genres).collect())
     assert got == [(1, ""), (2, ""), (2, "Drama|"), (2, "War"), (2, "a"), (4, ""), (4, "a")]
+
+
+def test_shared_audiences_do_not_depend_on_blocks(spark, sf0001, compare_with_sql, monkeypatch):
+    for name, size in (("BLOCK_MOVIES", 100), ("SLICE_ROWS", 1500)):
+        monkeypatch.setattr(audience, name, size)
+    compare_with_sql(jobs.similar_movies(spark, sf0001), sf0001, jobs.SIMILAR_MOVIES_SQL)
