@@ -1,7 +1,8 @@
 """Prepare a corpus for training: from raw documents to packed token sequences.
 
 Each stage takes (spark, docs, folder), works on all documents the one before kept, and
-returns them with the same columns; the last returns their places in the sequences.
+returns them with the same columns; the last returns their token ids and the places of
+these in the sequences.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the texts and place them in sequences."""
-    return pack_documents(docs, tokenizer_path())
+    return pack_documents(docs, tokenizer_path(), with_ids=True)
 
 
 STAGES = [

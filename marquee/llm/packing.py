@@ -165,6 +165,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return ranked.mapInArrow(place, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Tokenize ``docs`` (doc_id, text) and pack them into as few sequences as best-two-fit finds."""
-    return pack_pieces(stored(token_pieces(docs, tokenizer, capacity), "packing"), capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+    """Tokenize ``docs`` (doc_id, text) and pack them into as few sequences as best-two-fit finds.
+
+    With ``with_ids`` every piece keeps its token_ids: the pieces of a sequence, by offset, are its content.
+    """
+    return pack_pieces(stored(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "packing"), capacity)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from marquee.llm.packing import pack_documents, pack_pieces, plan_sequences, token_pieces
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -39,6 +40,19 @@ def test_documents_come_back_from_the_sequences(spark, odd_texts):
         assert at <= 64
 
 
+def test_sequences_hold_the_tokens_of_all_documents(spark, odd_texts):
+    docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
+    sequences, found = defaultdict(list), defaultdict(list)
+    rows = pack_sequences(spark, docs, "").collect()
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == len(sequences[r["sequence_id"]])
+        sequences[r["sequence_id"]] += r["token_ids"]
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        found[r["doc_id"]] += sequences[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(odd_texts)}
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_plan_is_tight(seed):
     rng = random.Random(seed)
