@@ -28,8 +28,8 @@ from marquee.llm.tokens import ragged
 from marquee.llm.words import chunks, mixed, split_words, window_hashes
 
 PHRASE = 5
-#: Bytes kept of a path hash; within a part 64 bits of the prefix's phrase add to them.
-PATH_BYTES = 5
+#: Bytes of a path hash. All are needed: the windows of a part share its phrase, so only these tell them apart.
+PATH_BYTES = 8
 SHARD_BYTES = 4 << 20
 _SUFFIXES = "part long, id long, start int, repeated int, paths binary"
 
@@ -73,9 +73,9 @@ def _shard_suffixes(ids: np.ndarray, texts: pa.Array, width: int) -> pa.RecordBa
     known = later[heads]
     # Repeats found here only pass through the next step, so they are dealt out by document.
     place = np.where(known, mixed(ids[text[heads]].astype(np.uint64)), part[heads]).view(np.int64)
-    kept = paths[~later].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PATH_BYTES]
+    kept = paths[~later].astype("<u8")
     ends = np.concatenate(([0], np.cumsum(np.where(known, 0, sizes)))) * PATH_BYTES
-    blobs = pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(kept))])
+    blobs = pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(kept)])
     return pa.RecordBatch.from_arrays(
         [pa.array(place), pa.array(ids[text[heads]]), pa.array(start[heads], pa.int32()),
          pa.array(np.where(known, sizes, 0), pa.int32()), blobs], ["part", "id", "start", "repeated", "paths"])
@@ -96,12 +96,10 @@ def _join_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         known = repeated > 0
         yield _spans(ids[known], start[known], repeated[known], width)
         edges = np.frombuffer(batch.column(4).buffers()[1], np.int32)[batch.column(4).offset :][: batch.num_rows + 1]
-        raw = np.frombuffer(batch.column(4).buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]].reshape(-1, PATH_BYTES)
+        raw = np.frombuffer(batch.column(4).buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]].view("<u8")
         sizes = np.diff(edges) // PATH_BYTES
-        wide = np.zeros((len(raw), 8), np.uint8)
-        wide[:, :PATH_BYTES] = raw
         rows = np.repeat(np.arange(len(sizes)), sizes)
-        paths = mixed(wide.view("<u8").ravel() + mixed(part.view(np.uint64))[rows])
+        paths = mixed(raw + mixed(part.view(np.uint64))[rows])
         at = ragged(start.astype(np.int64), sizes)
         if last_part != part[0]:
             seen = [x[:0] for x in seen]

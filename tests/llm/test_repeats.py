@@ -41,6 +41,13 @@ def test_matches_plain_search(spark, odd_texts, monkeypatch, shard):
     assert got == plain(docs, 20)
 
 
+def test_passages_with_similar_hashes_stay(spark):
+    # The hashes of these two passages agree in their low 40 bits.
+    form = "please read all of the terms and conditions below before you sign this form on page and line"
+    one, other = (spark.createDataFrame([(i, f"{form} {end}")], "doc_id long, text string").coalesce(1) for i, end in enumerate(["767 403", "1080 2218"]))
+    assert [r["n_removed"] for r in cut_repeats(one.union(other)).collect()] == [0, 0]
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(f"w{i}" for i in range(50))
     df = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "a b")], "doc_id long, text string")
