@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -31,18 +32,20 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
-#: Characters per class, the narrowest that holds a whole candidate decides, with
+#: Characters per class, the narrowest that holds a whole candidate or word decides, with
 #: the entropy in bits a 20-character window must reach to count as random.
 CLASSES = (
     (re.compile(r"[0-9A-Fa-f]+"), 3.0),
-    (re.compile(r"[a-z]+|[A-Z]+"), 3.9),
+    (re.compile(r"[A-Z]?[a-z]+|[A-Z]+"), 3.9),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7),
 )
-#: Long runs that are no secrets: plain numbers, words joined by signs, paths, UUIDs.
+#: Words joined by signs, such as paths: each word is judged by itself, and short ones are no secrets.
+_JOINED = re.compile(r"[A-Z]?[a-z]*(?:[-_/=+][A-Z]?[a-z]*)*|[A-Z]*(?:[-_/=+][A-Z]*)*")
+_WORD, _WHOLE = re.compile(r"[A-Za-z]+"), re.compile(r".+")
+#: Long runs that are no secrets: plain numbers, the alphabet, UUIDs.
 ALLOWED = (
     r"[0-9_=/+-]+",
-    r"[A-Z]?[a-z]*(?:[-_/=+][A-Z]?[a-z]*)*",
-    r"[A-Z]*(?:[-_/=+][A-Z]*)*",
+    r"abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
 )
 
@@ -72,6 +75,21 @@ def window_entropies(run: str, width: int = 20) -> list[float]:
     return out
 
 
+def _random_spans(run: str, width: int) -> Iterator[tuple[int, int]]:
+    """Where windows of high entropy lie in a run of key-like characters, neighbouring ones joined."""
+    for part in _WORD.finditer(run) if _JOINED.fullmatch(run) else _WHOLE.finditer(run):
+        if part.end() - part.start() < width:
+            continue
+        least = next(bits for kind, bits in CLASSES if kind.fullmatch(part[0]))
+        high = [part.start() + at for at, bits in enumerate(window_entropies(part[0], width)) if bits >= least]
+        while high:
+            last = 0
+            while last + 1 < len(high) and high[last + 1] <= high[last] + width:
+                last += 1
+            yield high[0], high[last] + width
+            high = high[last + 1 :]
+
+
 def find_secrets(text: str, allowed: re.Pattern[str], width: int = 20) -> list[tuple[int, int, str]]:
     """All spans of one text, ordered by start and kind; ends are exclusive."""
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
@@ -85,14 +103,7 @@ def find_secrets(text: str, allowed: re.Pattern[str], width: int = 20) -> list[t
         near = bisect_left(known, (found.end(),))
         if any(start < found.end() and end > base for start, end in known[max(0, near - 3) : near]):
             continue
-        least = next(bits for kind, bits in CLASSES if kind.fullmatch(run))
-        high = [at for at, bits in enumerate(window_entropies(run, width)) if bits >= least]
-        while high:
-            last = 0
-            while last + 1 < len(high) and high[last + 1] <= high[last] + width:
-                last += 1
-            spans.append((base + high[0], base + high[last] + width, "entropy"))
-            high = high[last + 1 :]
+        spans += [(base + start, base + end, "entropy") for start, end in _random_spans(run, width)]
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
