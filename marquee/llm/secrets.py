@@ -4,14 +4,14 @@ Three patterns name well-known forms. Beyond them, any long run of key-like
 characters is a candidate: a window slides over it, character counts are updated
 by the one entering and the one leaving, and runs of windows whose Shannon
 entropy is high for their character class are reported too, unless an allow-list
-pattern or a known digest form explains them.
+pattern explains them. What a named form covers is left out, and the rest is scanned.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -90,20 +90,42 @@ def _random_spans(run: str, width: int) -> Iterator[tuple[int, int]]:
             high = high[last + 1 :]
 
 
+def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places as ordered spans that do not overlap."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _uncovered(known: list[tuple[int, int]], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` outside the spans made by ``_joined``."""
+    at = max(0, bisect_left(known, (start,)) - 1)
+    while at < len(known) and known[at][0] < end:
+        if known[at][0] > start:
+            yield start, known[at][0]
+        start = max(start, known[at][1])
+        at += 1
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str, allowed: re.Pattern[str], width: int = 20) -> list[tuple[int, int, str]]:
     """All spans of one text, ordered by start and kind; ends are exclusive."""
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
     spans += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    known = sorted((start, end) for start, end, _ in spans)
+    known = _joined((start, end) for start, end, _ in spans)
     for found in _CANDIDATE.finditer(text):
-        run, base = found[0], found.start()
-        if allowed.fullmatch(run):
-            continue
-        near = bisect_left(known, (found.end(),))
-        if any(start < found.end() and end > base for start, end in known[max(0, near - 3) : near]):
+        if allowed.fullmatch(found[0]):
             continue
-        spans += [(base + start, base + end, "entropy") for start, end in _random_spans(run, width)]
+        for base, end in _uncovered(known, *found.span()):
+            run = text[base:end]
+            if len(run) == len(found[0]) or not allowed.fullmatch(run):
+                spans += [(base + first, base + last, "entropy") for first, last in _random_spans(run, width)]
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
