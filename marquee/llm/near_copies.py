@@ -269,6 +269,15 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
 
 
 def first_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each class of near copies, that of the least doc_id."""
-    kept = near_copies(docs, width, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one document of each class of near copies, that of the least doc_id.
+
+    Rows with the same doc_id and text count once. Documents without a doc_id, or that share one
+    but differ in text, are compared like all others; in a class, those without an id come last.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    if not rows.groupBy("_row").count().where("count > 1").isEmpty():
+        rows = stored(rows.dropDuplicates(["_row"]), "distinct_documents")
+    classes = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -56,6 +56,16 @@ def test_matches_all_pairs(spark, odd_texts, monkeypatch, tile, block):
         assert {r["doc_id"] for r in first_of_each(df).collect()} == {c for _, c in got.values()}
 
 
+def test_missing_and_repeated_ids(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(40)) for c in "abcd")
+    docs = [(5, one), (5, one), (3, one + " more"), (7, two), (7, two), (7, three), (None, four), (None, two), (None, "x"), (8, None)]
+    df = spark.createDataFrame([(i, t, "web") for i, t in docs], "doc_id long, text string, source string")
+    got = first_of_each(df)
+    want = [(3, one + " more"), (7, two), (7, three), (None, four), (None, "x"), (8, None)]
+    assert got.columns == df.columns
+    assert sorted(map(str, got.collect())) == sorted(f"Row(doc_id={i}, text={t!r}, source='web')" for i, t in want)
+
+
 def test_components(spark):
     rng = random.Random(1)
     edges = [(i, i + 1) for i in range(200, 300)] + [(rng.randrange(150), rng.randrange(150)) for _ in range(90)]
