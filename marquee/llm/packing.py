@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import by_text, schema_with, stored
+from marquee.llm.tables import by_text, stored
 from marquee.llm.tokens import ragged, word_encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -149,20 +148,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .select(*pieces.columns, "_rank")
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("_rank").to_numpy()
-            at = np.zeros(len(length), np.int64)
-            for value in np.unique(length):
-                own_rows = length == value
-                low = starts[int(value)]
-                high = int(np.searchsorted(lengths, value, "right"))
-                at[own_rows] = low + np.searchsorted(ranks[low:high], rank[own_rows], "right") - 1
-            made = [pa.array(sequences[at] + rank - ranks[at]), pa.array(offsets[at])]
-            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + made, [*batch.schema.names[:-1], "sequence_id", "offset"])
-
-    schema = schema_with(pieces, "sequence_id long, offset long")
-    return ranked.mapInArrow(place, schema)
+    # Only length and rank go through Python, however wide the rows are.
+    @F.arrow_udf("struct<sequence_id:long,offset:long>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        at = np.zeros(len(length), np.int64)
+        for value in np.unique(length):
+            own_rows = length == value
+            low = starts[int(value)]
+            high = int(np.searchsorted(lengths, value, "right"))
+            at[own_rows] = low + np.searchsorted(ranks[low:high], rank[own_rows], "right") - 1
+        made = [pa.array(sequences[at] + rank - ranks[at]), pa.array(offsets[at])]
+        return pa.StructArray.from_arrays(made, ["sequence_id", "offset"])
+
+    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
