@@ -8,8 +8,8 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, near_copies, packing, pseudonyms, quality, repeats, secrets
-from marquee.session import read_table
+from marquee.llm import decontamination, filter_audit, near_copies, packing, pseudonyms, quality, repeats, secrets, token_files
+from marquee.session import fresh_dir, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -95,3 +95,17 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its shingle set and the class of near copies it belongs to."""
     return near_copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files; per document, its place in them and a digest of what they hold."""
+    path = fresh_dir(spark, "token_files")
+    token_files.write_tokens(read_table(spark, folder, "documents"), path, tokenizer or tokenizer_path())
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", token_files.ids_crc32(F.col("token_ids")).alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each text filter removes at every step of every order of the filters."""
+    failures = filter_audit.filter_failures(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.audit_orders(failures)
