@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import by_text, stored
 from marquee.llm.tokens import ragged, word_encoder
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, _part int, _nth long"
 
 
 def token_pieces(
@@ -33,10 +35,11 @@ def token_pieces(
     A document is its ids followed by ``end_id``, so null and empty texts make one
     piece of one token. Returns doc_id, piece (from 0), start (ids of the document
     before it), length and ids_crc32 (over little-endian unsigned 32-bit ids), and
-    with ``with_ids`` also token_ids. Repeated rows each make their own pieces.
+    with ``with_ids`` also token_ids. Repeated rows each make their own pieces. For ``pack_pieces``
+    every task (_part) also numbers its pieces of each length (_nth).
     """
 
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def encode(batch: pa.RecordBatch, made: np.ndarray) -> pa.RecordBatch:
         ids, first = word_encoder(tokenizer).encode(batch.column("text"))
         sizes = np.diff(first) + 1
         ids = np.insert(ids, first[1:], end_id).astype("<u4")
@@ -48,17 +51,28 @@ def token_pieces(
         edges = np.concatenate(([0], np.cumsum(length)))
         whole = memoryview(ids).cast("B")
         crc = [zlib.crc32(whole[4 * a : 4 * b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        order = np.argsort(length, kind="stable")
+        nth = np.empty(len(length), np.int64)
+        own = length[order]
+        nth[order] = made[own] + np.arange(len(own)) - np.searchsorted(own, own)
+        made += np.bincount(length, minlength=capacity + 1)
+        part = np.full(len(length), TaskContext.get().partitionId(), np.int32)
         columns = [batch.column("doc_id").take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start),
-                   pa.array(length), pa.array(crc, pa.int64())]
-        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                   pa.array(length), pa.array(crc, pa.int64()), pa.array(part), pa.array(nth)]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "_part", "_nth"]
         if with_ids:
             columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.astype(np.int32))))
             names.append("token_ids")
         return pa.RecordBatch.from_arrays(columns, names)
 
     schema = PIECE_SCHEMA + (", token_ids array<int>" if with_ids else "")
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = np.zeros(capacity + 1, np.int64)
+        yield from by_text(batches, lambda batch: encode(batch, made))
+        word_encoder(tokenizer).forget()  # the process lives on into later stages
+
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(lambda batches: by_text(batches, encode), schema)
+    return rows.mapInArrow(pieces, schema)
 
 
 def _fill(left: np.ndarray, capacity: int) -> Counter[int]:
@@ -120,33 +134,22 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Give every piece a sequence_id and an offset; other columns stay.
+    """Give every piece of ``token_pieces`` a sequence_id and an offset.
 
-    ``pieces`` needs doc_id, piece and length (1 to ``capacity``) and is read twice,
-    so it should be a stored table. Within a sequence the pieces lie without gaps
-    from offset 0. An empty table gives an empty result; repeated rows are packed
-    one by one.
+    ``pieces`` is read three times and must be a stored table, so that its numbering stays as it is.
+    Within a sequence the pieces lie without gaps from offset 0. An empty table gives an empty result;
+    repeated rows are packed one by one.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     blocks = sorted(plan_sequences(counts, capacity))
     lengths, ranks, _, sequences, offsets = (np.array(x, np.int64) for x in zip(*blocks)) if blocks else [np.zeros(0, np.int64)] * 5
     starts = {length: int(np.searchsorted(lengths, length)) for length in counts}
 
-    # Ranks within a length: rows are dealt to slots, counted, and numbered within their slot.
-    slots = max(1, sum(counts.values()) // 50_000)
-    dealt = pieces.withColumn("_slot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slots)))
-    before = (
-        dealt.groupBy("length", "_slot").count()
-        .withColumn("_before", F.sum("count").over(Window.partitionBy("length").orderBy("_slot")) - F.col("count"))
-        .drop("count")
-    )
-    own = Window.partitionBy("length", "_slot").orderBy("doc_id", "piece")
-    ranked = (
-        dealt.withColumn("_own", F.row_number().over(own) - 1)
-        .join(before, ["length", "_slot"])
-        .withColumn("_rank", F.col("_before") + F.col("_own"))
-        .select(*pieces.columns, "_rank")
-    )
+    # A piece's rank within its length: those of earlier parts, then its number in its own part. These counts
+    # are stored, so that Spark knows their size and sends them to the pieces unless there are too many.
+    before = pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_count")).select(
+        "length", "_part", (F.sum("_count").over(Window.partitionBy("length").orderBy("_part")) - F.col("_count")).alias("_before"))
+    ranked = pieces.join(stored(before, "packing"), ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("_nth"))
 
     # Only length and rank go through Python, however wide the rows are.
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
@@ -161,7 +164,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         made = [pa.array(sequences[at] + rank - ranks[at]), pa.array(offsets[at])]
         return pa.StructArray.from_arrays(made, ["sequence_id", "offset"])
 
-    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    kept = [column for column in pieces.columns if column not in ("_part", "_nth")]
+    return ranked.withColumn("_place", place("length", "_rank")).select(*kept, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:

@@ -41,9 +41,10 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all kept words."""
         self.places: dict[int, int] = {}
         self.begins = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
@@ -66,7 +67,7 @@ class WordEncoder:
             return self._encode_each(texts)
         codes, distinct = pd.factorize(words.hashes)
         if len(self.places) + len(distinct) > KEPT_WORDS:
-            self._forget()
+            self.forget()
         places = np.fromiter(map(self.places.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(places < 0)
         if len(new):
