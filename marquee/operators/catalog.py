@@ -35,7 +35,7 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(df: DataFrame, n: int, order: list, partition: list | None = None) -> DataFrame:
+def ranked(df: DataFrame, n: int, order: list, partition: list | None = None) -> DataFrame:
     if partition:
         w = Window.partitionBy(*partition).orderBy(*order)
         return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
@@ -46,7 +46,7 @@ def _ranked(df: DataFrame, n: int, order: list, partition: list | None = None) -
 def most_rated(movies: DataFrame, ratings: DataFrame, n: int = 200) -> DataFrame:
     """The n catalogued movies with the most ratings rows, ties by smaller id."""
     counts = rating_counts(ratings).join(movies.select("movie_id", "title"), "movie_id")
-    top = _ranked(counts, n, [F.desc("n_ratings"), F.asc("movie_id")])
+    top = ranked(counts, n, [F.desc("n_ratings"), F.asc("movie_id")])
     return top.select(F.col("rank").cast("int"), "movie_id", "title", "n_ratings")
 
 
@@ -58,7 +58,7 @@ def items_in_genre(movies: DataFrame, genre: str) -> DataFrame:
 def most_rated_in_genre(movies: DataFrame, ratings: DataFrame, genre: str, n: int = 20) -> DataFrame:
     """The n most-rated catalogued movies of one genre (substring match)."""
     in_genre = items_in_genre(movies, genre).select("movie_id", "title", "genres")
-    top = _ranked(rating_counts(ratings).join(in_genre, "movie_id"), n, [F.desc("n_ratings"), F.asc("movie_id")])
+    top = ranked(rating_counts(ratings).join(in_genre, "movie_id"), n, [F.desc("n_ratings"), F.asc("movie_id")])
     return top.select(F.col("rank").cast("int"), "movie_id", "title", "genres", "n_ratings")
 
 
@@ -81,7 +81,7 @@ def top_movies_per_genre(genres: DataFrame, movies: DataFrame, ratings: DataFram
     """For each genre of the list, its n most-rated catalogued movies."""
     rated = rating_counts(ratings).join(movies.select("movie_id", "title", "genres"), "movie_id")
     pairs = genre_matches(rated, genres.select("genre"))
-    top = _ranked(pairs, n, [F.desc("n_ratings"), F.asc("movie_id")], partition=["genre"])
+    top = ranked(pairs, n, [F.desc("n_ratings"), F.asc("movie_id")], partition=["genre"])
     return top.select("genre", F.col("rank").cast("int"), "movie_id", "title", "n_ratings")
 
 
@@ -102,7 +102,7 @@ def user_history(movies: DataFrame, ratings: DataFrame, n: int = 100) -> DataFra
     rows = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     joined = rows.join(movies.select("movie_id", "title"), "movie_id")
     order = [F.desc_nulls_last("rating"), F.asc("movie_id"), F.desc_nulls_last("rated_at")]
-    top = _ranked(joined, n, order, partition=["user_id"])
+    top = ranked(joined, n, order, partition=["user_id"])
     return top.select("user_id", F.col("rank").cast("int"), "movie_id", "title", "rating", "rated_at")
 
 
@@ -150,7 +150,7 @@ def latest_ratings(ratings: DataFrame, n: int = 100) -> DataFrame:
         F.asc_nulls_last("movie_id"),
         F.asc_nulls_last("rating"),
     ]
-    top = _ranked(ratings.where(F.col("rated_at").isNotNull()), n, order)
+    top = ranked(ratings.where(F.col("rated_at").isNotNull()), n, order)
     return top.select(F.col("rank").cast("int"), "user_id", "movie_id", "rating", "rated_at")
 
 
