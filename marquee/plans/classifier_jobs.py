@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators import classify, features, neighbours, sampling
+from marquee.operators import boosting, classify, features, full_tree, neighbours, network, sampling
 from marquee.session import fresh_dir, read_table, stable_dir, table_stamp
 
 log = logging.getLogger(__name__)
@@ -340,6 +340,23 @@ def mlp_weights(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature int, unit int, weight double")
 
 
+def mlp_weight_penalty(spark: SparkSession, folder: str, alphas: tuple[float, ...] = (0.0001, 1.0)) -> DataFrame:
+    """The network fitted with a weak and a strong penalty on its weights: loss, weights and accuracies."""
+    split = uniform_split(spark, folder)
+    scaled = _cached(spark, folder, "uniform-scaled", lambda: _standardized(split).persist(StorageLevel.MEMORY_AND_DISK))
+    start = network.Network.start(_n_features(split), 100, 2, seed=42)
+
+    def fit(alpha: float) -> tuple:
+        fitted = network.fit_network(_train(scaled), start, alpha)
+        lost, _, right, n = network.evaluate(fitted, _train(scaled))
+        _, _, test_right, n_test = network.evaluate(fitted, scaled.where(F.col("split") == "test"))
+        return alpha, lost / n, fitted.squared_weights(), right / n, test_right / n_test
+
+    with ThreadPoolExecutor(max_workers=len(alphas)) as pool:
+        rows = list(pool.map(fit, alphas))
+    return spark.createDataFrame(rows, "alpha double, log_loss double, squared_weights double, train_accuracy double, test_accuracy double")
+
+
 # Kernel SVM -----------------------------------------------------------------------
 
 
@@ -392,22 +409,37 @@ def svm_decision_scores(spark: SparkSession, folder: str) -> DataFrame:
 # Boosting -------------------------------------------------------------------------
 
 
+def _booster(spark: SparkSession, folder: str) -> tuple[boosting.Booster, list[tuple]]:
+    split = uniform_split(spark, folder, "flowers", "flower_id", seed=42)
+    return _cached(spark, folder, "boosting", lambda: boosting.fit_boosting(split, "species"))
+
+
 def boosting_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Three-class boosted trees on the flowers: scores, probabilities, predicted class."""
-    split = uniform_split(spark, folder, "flowers", "flower_id", seed=42)
-    classes = [0, 1, 2]
-    models = _cached(
-        spark, folder, "boosting",
-        lambda: classify.fit_boosting(_train(split), classes, "species", 3, 100, 0.01, seed=0),
-    )
-    test = split.where(F.col("split") == "test")
-    scored = classify.boosting_scores(models, test)
-    scores = [f"score_{c}" for c in classes]
-    probs = classify.softmax_columns(scores)
-    out = scored.select("flower_id", "species", *scores, *[p.alias(f"prob_{c}") for c, p in zip(classes, probs)])
-    best = F.greatest(*[F.col(f"prob_{c}") for c in classes])
-    predicted = F.when(F.col("prob_0") == best, 0).when(F.col("prob_1") == best, 1).otherwise(2)
-    return out.withColumn("predicted", predicted.cast("int"))
+    model, _ = _booster(spark, folder)
+    test = uniform_split(spark, folder, "flowers", "flower_id", seed=42).where(F.col("split") == "test")
+    scored = model.transform(test)
+    # A species that no train row has gets the least score there is.
+    at = {species: model.classes.index(species) if species in model.classes else None for species in (0, 1, 2)}
+    each = lambda name, column, missing: [
+        (F.lit(missing) if k is None else F.col(column)[k]).alias(f"{name}_{species}") for species, k in at.items()]
+    best = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
+    return scored.select("flower_id", "species", *each("score", "scores", float("-inf")), *each("prob", "probabilities", 0.0),
+                         F.lit(model.classes)[best].cast("int").alias("predicted"))
+
+
+def boosting_round_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss and accuracy of the boosted trees on train and test flowers after every round."""
+    schema = "round int, " + ", ".join(f"{name} double" for name in boosting.LOSSES[1:])
+    return spark.createDataFrame(_booster(spark, folder)[1], schema)
+
+
+# Exact tree -----------------------------------------------------------------------
+
+
+def full_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of a tree over all measurements that is grown until no leaf can be divided."""
+    return full_tree.full_tree(read_table(spark, folder, "measurements"))
 
 
 # Comparison -----------------------------------------------------------------------
