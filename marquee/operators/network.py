@@ -71,12 +71,12 @@ def evaluate(network: Network, rows: DataFrame, label: str = "label") -> tuple[f
 
 
 def fit_network(
-    train: DataFrame, network: Network, alpha: float, label: str = "label", max_iter: int = 1000, tolerance: float = 1e-4
+    train: DataFrame, network: Network, alpha: float, label: str = "label", max_iter: int = 1000, tolerance: float = 1e-5
 ) -> Network:
     """Minimise the mean log-loss plus alpha / (2n) times the sum of squared weights, from ``network`` on.
 
-    Ends when no part of the gradient exceeds ``tolerance``, when no step lowers the loss, or after
-    ``max_iter`` steps. ``train`` is read once per step and should be persisted.
+    Ends when no part of the gradient exceeds ``tolerance``, when ten steps together lower the objective by
+    less than a thousandth (the units' kinks make for ever smaller steps), or after ``max_iter`` steps. ``train`` is read once per step and should be persisted.
     """
     weights = network.shaped(np.zeros(len(network.flat()))).layers
     penalised = np.concatenate([np.full(layer.size, float(k % 2 == 0)) for k, layer in enumerate(weights)])
@@ -89,8 +89,9 @@ def fit_network(
     at = network.flat()
     value, gradient = objective(at)
     steps: list[tuple[np.ndarray, np.ndarray]] = []
+    values = [value]
     for _ in range(max_iter):
-        if np.abs(gradient).max() <= tolerance:
+        if np.abs(gradient).max() <= tolerance or len(values) > 10 and value > 0.999 * values[-11]:
             break
         direction = -_inverse_curvature(steps, gradient)
         slope = direction @ gradient
@@ -108,6 +109,7 @@ def fit_network(
         if moved @ turned > 1e-12 * (turned @ turned):
             steps = [*steps[-9:], (moved, turned)]
         at, value, gradient = at + moved, new_value, new_gradient
+        values.append(value)
     return network.shaped(at)
 
 

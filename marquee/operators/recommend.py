@@ -1,8 +1,8 @@
 """Collaborative filtering with MLlib's alternating least squares.
 
 * Inputs are explicit ratings (user_id, movie_id, rating) with ids of any size.
-  ALS itself takes 32-bit ids, so it is fitted on consecutive codes of the ids,
-  and its factors are kept under the ids of the ratings.
+  ALS itself takes 32-bit ids, so larger ones are replaced by consecutive codes
+  for the fit; factors are kept under the ids of the ratings.
 * Scoring joins pairs to the model's factor tables and takes the dot product
   in SQL, so any table of pairs can be scored (NULL ids and unknown ids just
   find no factors) without collecting anything.
@@ -55,7 +55,7 @@ def fit_als(
     seed: int = 0,
     blocks: int | None = None,
 ) -> FactorModel:
-    """Explicit-feedback ALS on the valid rows of ``train``."""
+    """Explicit-feedback ALS on the valid rows of ``train``, which is read several times and best stored."""
     als = ALS(
         userCol="_user",
         itemCol="_movie",
@@ -70,6 +70,11 @@ def fit_als(
     if blocks:
         als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     valid = valid_ratings(train)
+    edges = valid.agg(*[of(column) for column in ("user_id", "movie_id") for of in (F.min, F.max)]).first()
+    if all(edge is None or abs(edge) < 1 << 31 for edge in edges):
+        fitted = als.fit(valid.select(
+            F.col("user_id").cast("int").alias("_user"), F.col("movie_id").cast("int").alias("_movie"), F.col("rating").cast("double")))
+        return FactorModel(*[f.select(F.col("id").cast("long"), "features") for f in (fitted.userFactors, fitted.itemFactors)], rank)
     users, movies = _codes(valid, "user_id", "_user"), _codes(valid, "movie_id", "_movie")
     coded = valid.join(users, "user_id").join(movies, "movie_id")
     fitted = als.fit(coded.select("_user", "_movie", F.col("rating").cast("double")))

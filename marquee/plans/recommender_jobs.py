@@ -18,9 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators import recommend, sampling
+from marquee.operators import rating_store, recommend, sampling
 from marquee.operators.ordering import number_rows
-from marquee.session import folder_tag, path_exists, read_table, stable_dir, table_stamp
+from marquee.session import folder_tag, fresh_dir, path_exists, read_table, stable_dir, table_stamp
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,15 @@ def split_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return sampling.weighted_split(valid, SPLIT_WEIGHTS, seed, salt="ratings-split")
 
 
+def stored_split(ratings: DataFrame, path: str | None = None) -> DataFrame:
+    """``split_ratings``, written once (below ``path``, unless it is there already) and read from there."""
+    spark = ratings.sparkSession
+    path = path or fresh_dir(spark, "splits")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        split_ratings(ratings).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class Trained:
     model: recommend.FactorModel
@@ -70,7 +79,8 @@ def trained(spark: SparkSession, folder: str, params: dict) -> Trained:
     key = (spark.sparkContext.applicationId, tag)
     if key in _TRAINED:
         return _TRAINED[key]
-    split = split_ratings(read_table(spark, folder, "ratings"))
+    stored = stable_dir(spark, f"recommender/split-{_fingerprint(spark, folder, {})}")
+    split = stored_split(read_table(spark, folder, "ratings"), stored)
     path = stable_dir(spark, f"recommender/{tag}")
     if not path_exists(spark, f"{path}/itemFactors/_SUCCESS"):  # the part of a model that is written last
         train = split.where(F.col("split") == "train")
@@ -191,3 +201,22 @@ def recommendation_list_eval(spark: SparkSession, folder: str, n: int = 10, like
         ).alias(m) for m in methods])
     each = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("of")) for m in methods]))
     return shares.select("n_users", each.alias("row")).select("row.method", "n_users", "row.of.*")
+
+
+def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """One rating per user and movie, stored as a table to train from; rows that don't count are set aside."""
+    tag = _fingerprint(spark, folder, {})
+    current, rejected = rating_store.current_ratings(read_table(spark, folder, "ratings"))
+    rejected.write.mode("overwrite").parquet(stable_dir(spark, f"recommender/uncounted-{tag}"))
+    path = stable_dir(spark, f"recommender/current-{tag}")
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+CURRENT_RATINGS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) AS k
+           FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating <> 0 AND NOT isnan(rating))
+SELECT user_id, movie_id, max(rating) FILTER (k = 1) AS rating, max(rated_at) FILTER (k = 1) AS rated_at,
+       count(*) AS n_rows, count(DISTINCT rating) AS n_values
+FROM r GROUP BY user_id, movie_id
+"""

@@ -189,3 +189,8 @@ def test_new_users_are_served_after_their_ratings_arrive(spark, sf0001):
     assert recs.where(F.col("new_user") != (F.col("user_id") > top)).isEmpty() and not recs.where("new_user").isEmpty()
     assert recs.groupBy("user_id", "rank").count().where("count > 1").isEmpty()
     assert service_jobs.recommend_after_new_ratings(spark, sf0001).count() == first
+
+
+def test_current_ratings(spark, sf001, odd, compare_with_sql):
+    for folder in (sf001, odd):
+        compare_with_sql(rj.current_ratings(spark, folder), folder, rj.CURRENT_RATINGS_SQL)

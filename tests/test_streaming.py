@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marquee.operators import ingest
@@ -120,3 +121,10 @@ def test_lines_are_appended_once_over_restarts(spark, tmp_path):
     for _ in range(2):
         lines = stream_jobs.append_lines(spark, ticks.stream_lines(spark, "text", path=folder), sink, checkpoint)
         assert sorted(r["line"] for r in lines.collect()) == sorted([*want, "\tlast"])
+
+
+def test_a_rewritten_table_is_read_anew(spark, sf0001, tmp_path):
+    lines = pq.read_table(os.path.join(sf0001, "tick_lines.parquet"))
+    for n in (50, 80):
+        pq.write_table(lines.slice(0, n), tmp_path / "tick_lines.parquet")
+        assert stream_jobs.tick_stream_decode(spark, str(tmp_path)).count() == n
