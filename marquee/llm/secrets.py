@@ -41,7 +41,8 @@ CLASSES = (
 )
 #: Words joined by signs, such as paths: each word is judged by itself, and short ones are no secrets.
 _JOINED = re.compile(r"[A-Z]?[a-z]*(?:[-_/=+][A-Z]?[a-z]*)*|[A-Z]*(?:[-_/=+][A-Z]*)*")
-_WORD, _WHOLE = re.compile(r"[A-Za-z]+"), re.compile(r".+")
+#: Words and numbers within links and identifiers, also where only letter case or digits part them.
+_PIECE, _WHOLE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"), re.compile(r".+")
 #: Long runs that are no secrets: plain numbers, the alphabet, UUIDs.
 ALLOWED = (
     r"[0-9_=/+-]+",
@@ -75,9 +76,30 @@ def window_entropies(run: str, width: int = 20) -> list[float]:
     return out
 
 
+def _of_words(run: str) -> bool:
+    """Whether a run of key-like characters is made of words and numbers, as links and identifiers are.
+
+    Between signs any short word or number will do. Elsewhere words need two letters and a vowel, but for
+    one abbreviation in capitals, and numbers at most four digits; pieces of random keys are mostly shorter
+    or lack vowels.
+    """
+    if _JOINED.fullmatch(run):
+        return True
+    abbreviations = 0
+    for piece in _PIECE.finditer(run):
+        word, (start, end) = piece[0], piece.span()
+        alone = not run[max(start - 1, 0) : start].isalnum() and not run[end : end + 1].isalnum()
+        if word.isdigit():
+            if not alone and len(word) > 4:
+                return False
+        elif not (alone and len(word) <= 4) and (len(word) < 2 or not set("aeiouyAEIOUY") & set(word)):
+            abbreviations += 1 if 2 <= len(word) <= 4 and word.isupper() else 2
+    return abbreviations < 2
+
+
 def _random_spans(run: str, width: int) -> Iterator[tuple[int, int]]:
     """Where windows of high entropy lie in a run of key-like characters, neighbouring ones joined."""
-    for part in _WORD.finditer(run) if _JOINED.fullmatch(run) else _WHOLE.finditer(run):
+    for part in (_PIECE if _of_words(run) else _WHOLE).finditer(run):
         if part.end() - part.start() < width:
             continue
         least = next(bits for kind, bits in CLASSES if kind.fullmatch(part[0]))
