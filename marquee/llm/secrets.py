@@ -41,8 +41,8 @@ CLASSES = (
 )
 #: Words joined by signs, such as paths: each word is judged by itself, and short ones are no secrets.
 _JOINED = re.compile(r"[A-Z]?[a-z]*(?:[-_/=+][A-Z]?[a-z]*)*|[A-Z]*(?:[-_/=+][A-Z]*)*")
-#: Words and numbers within links and identifiers, also where only letter case or digits part them.
-_PIECE, _WHOLE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"), re.compile(r".+")
+#: Words, numbers and sizes (as 640x480) within links and identifiers, also where only letter case or digits part them.
+_PIECE, _WHOLE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+(?:x[0-9]+)?"), re.compile(r".+")
 #: Long runs that are no secrets: plain numbers, the alphabet, UUIDs.
 ALLOWED = (
     r"[0-9_=/+-]+",
@@ -89,7 +89,7 @@ def _of_words(run: str) -> bool:
     for piece in _PIECE.finditer(run):
         word, (start, end) = piece[0], piece.span()
         alone = not run[max(start - 1, 0) : start].isalnum() and not run[end : end + 1].isalnum()
-        if word.isdigit():
+        if word[0].isdigit():
             if not alone and len(word) > 4:
                 return False
         elif not (alone and len(word) <= 4) and (len(word) < 2 or not set("aeiouyAEIOUY") & set(word)):
