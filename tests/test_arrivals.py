@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows
 from marquee.operators import fold_in, ingest, recommend, users
 from marquee.plans import recommender_jobs as rj
 from marquee.plans import service_jobs, stream_jobs
@@ -118,5 +117,5 @@ def test_popular_list_equals_a_recount_after_every_batch(spark, sf001):
             (i, r["movie_id"], r["title"], r["n"], r["n_new"]) for i, r in enumerate(top, 1)]
 
 
-def test_popular_list_of_all_uploads(spark, sf001):
-    assert_same_rows(stream_jobs.live_popular_movies(spark, sf001).collect(), duck_rows(sf001, stream_jobs.LIVE_POPULAR_MOVIES_SQL))
+def test_popular_list_of_all_uploads(spark, sf001, compare_with_sql):
+    compare_with_sql(stream_jobs.live_popular_movies(spark, sf001), sf001, stream_jobs.LIVE_POPULAR_MOVIES_SQL)
