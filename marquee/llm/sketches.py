@@ -43,7 +43,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _check(key: Column) -> Column:
-    return F.xxhash64(key, F.lit("check")).bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.xxhash64(key, F.lit(3)).bitwiseAND(F.lit(0xFFFFFFFF))
 
 
 def _item(n: Column, key: Column, cells: Column) -> Column:
@@ -64,10 +64,10 @@ def _put(cells: Column, items: Column) -> Column:
         F.filter(items, lambda x: F.array_contains(x["at"], i)), cell, lambda c, x: _added(c, x["n"], x)))
 
 
-def table(digests: Column, cells: int) -> Column:
+def table(digests: Column, cells: Column) -> Column:
     """The cells that hold a set of digests."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-    items = F.transform(digests, lambda key: _item(F.lit(1), key, F.lit(cells)))
+    items = F.transform(digests, lambda key: _item(F.lit(1), key, cells))
     return _with(items, lambda x: _put(F.array_repeat(empty, cells), x))
 
 
@@ -83,13 +83,14 @@ def peel(cells: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"])))
         found = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
         gone = F.transform(state["new"], lambda x: _item(-x["n"], x["key"], F.size(state["cells"])))
-        seek = F.struct(state["cells"].alias("cells"), found.alias("new"), state["all"].alias("all"))
+        seek = F.struct(state["cells"].alias("cells"), found.alias("new"), state["all"].alias("all"), F.lit(False).alias("seeking"))
         take = F.struct(_with(gone, lambda x: _put(state["cells"], x)).alias("cells"), F.slice(state["new"], 1, 0).alias("new"),
-                        F.concat(state["all"], state["new"]).alias("all"))
-        return F.when(turn == 0, seek).when(F.size(state["new"]) == 0, state).otherwise(take)
+                        F.concat(state["all"], state["new"]).alias("all"), F.lit(True).alias("seeking"))
+        # A search that finds nothing is the last one.
+        return F.when((turn == 0) & state["seeking"], seek).when(F.size(state["new"]) > 0, take).otherwise(state)
 
     none = F.array().cast("array<struct<n:int,key:long>>")
-    first = F.struct(cells.alias("cells"), none.alias("new"), none.alias("all"))
+    first = F.struct(cells.alias("cells"), none.alias("new"), none.alias("all"), F.lit(True).alias("seeking"))
     turns = F.array(*[F.lit(i % 2) for i in range(2 * ROUNDS)])
     empty = lambda s: ~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
     return F.aggregate(turns, first, step, lambda s: F.when(empty(s), s["all"]))
@@ -97,8 +98,9 @@ def peel(cells: Column) -> Column:
 
 def _peelable(digests: Column) -> Column:
     """The smallest table from which all ``digests`` can be read again."""
-    tries = [F.get(F.filter(F.array(table(digests, n)), lambda t: peel(t).isNotNull()), F.lit(0)) for n in ATTEMPTS]
-    return F.coalesce(*tries)
+    tried = lambda cells: F.get(F.filter(F.array(table(digests, cells)), lambda t: peel(t).isNotNull()), F.lit(0))
+    none = F.lit(None).cast("array<struct<n:int,key:long,check:long>>")
+    return F.aggregate(F.array(*[F.lit(n) for n in ATTEMPTS]), none, lambda made, cells: F.coalesce(made, tried(cells)))
 
 
 def sketch(digests: Column) -> Column:
@@ -129,12 +131,13 @@ def difference(left: Column, right: Column) -> Column:
     their cells, or differ in size, both sides are listed and compared.
     """
     flipped = lambda keys: F.transform(keys, lambda x: F.struct((-x["n"]).cast("int").alias("n"), x["key"].alias("key")))
-    apart = lambda a, b: _with(F.struct(a.alias("a"), b.alias("b")), lambda s: F.concat(
-        F.array_except(s["a"], s["b"]), flipped(F.array_except(s["b"], s["a"]))))
-    by_table = F.zip_with(left, right, lambda a, b: F.coalesce(
-        F.when(F.size(a) == F.size(b), peel(subtract(a, b))), apart(peel(a), peel(b))))
-    listed = lambda tables: F.flatten(F.transform(tables, peel))
-    return F.when(F.size(left) == F.size(right), F.flatten(by_table)).otherwise(apart(listed(left), listed(right)))
+    listed = lambda sides: F.transform(sides, lambda tables: F.flatten(F.transform(tables, peel)))
+    apart = lambda sides: _with(listed(sides), lambda s: F.concat(F.array_except(s[0], s[1]), flipped(F.array_except(s[1], s[0]))))
+    # Pairs of table lists: one pair for each table, or a single pair of all tables.
+    pairs = F.when(F.size(left) == F.size(right), F.zip_with(left, right, lambda a, b: F.array(F.array(a), F.array(b)))).otherwise(
+        F.array(F.array(left, right)))
+    alike = lambda p: (F.size(p[0]) == 1) & (F.size(p[1]) == 1) & (F.size(p[0][0]) == F.size(p[1][0]))
+    return F.flatten(F.transform(pairs, lambda p: F.coalesce(F.when(alike(p), peel(subtract(p[0][0], p[1][0]))), apart(p))))
 
 
 def compare(left: Column, right: Column) -> Column:

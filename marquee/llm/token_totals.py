@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import by_text
+from marquee.llm.tables import by_text, stored
 from marquee.llm.tokens import word_encoder
 from marquee.session import path_exists
 
@@ -71,10 +71,10 @@ def commit_batch(spark: SparkSession, store: str, batch: str, changes: DataFrame
         F.sum("sign").cast("long").alias("documents"),
         F.sum(F.coalesce("tokens", F.lit(0)) * F.col("sign")).cast("long").alias("tokens"),
     )
-    # One row per group; counting them in the same plan marks an attempt as complete.
-    listed = sums.agg(F.collect_list(F.struct(*GROUP, "documents", "tokens")).alias("all"))
-    rows = listed.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"),
-                         F.size("all").cast("long").alias("groups"), F.inline("all"))
+    sums = stored(sums, "token_sums")
+    # The number of groups in every row tells later readers whether an attempt is complete.
+    rows = sums.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"),
+                       F.lit(sums.count()).cast("long").alias("groups"), *GROUP, "documents", "tokens")
     rows.write.mode("append").parquet(store)
     return True
 

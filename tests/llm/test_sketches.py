@@ -31,7 +31,7 @@ def test_differences_are_recovered_from_stored_fingerprints(spark):
 def test_small_table_fails_and_larger_succeeds(spark):
     keys = F.array(*[F.lit(i * 7919).cast("long") for i in range(1, 30)])
     none = F.array().cast("array<long>")
-    out = [peel(subtract(table(keys, n), table(none, n))) for n in (15, 192)]
+    out = [peel(subtract(table(keys, F.lit(n)), table(none, F.lit(n)))) for n in (15, 192)]
     small, large = spark.range(1).select(*[x.alias(str(i)) for i, x in enumerate(out)]).first()
     assert small is None and len(large) == 29
 
