@@ -148,9 +148,9 @@ def cut_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     none, count as copies of one document and do not repeat each other at the same place.
     Texts that are null, empty or shorter than ``width`` words stay whole.
     """
-    spans = repeated_spans(docs, width).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    spans = repeated_spans(docs, width).groupBy(F.col("id").alias("_owner")).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
     rows = docs.drop("n_words", "n_removed")
-    joined = rows.join(spans, _id() == F.col("id"), "left").select(*rows.columns, "_spans")
+    joined = rows.join(spans, _id() == F.col("_owner"), "left").select(*rows.columns, "_spans")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("text")

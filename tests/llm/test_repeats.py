@@ -53,3 +53,10 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "a b")], "doc_id long, text string")
     assert sorted(r["n_removed"] for r in cut_repeats(df).collect()) == [0, 0, 0, 50]
     assert cut_repeats(df.limit(0)).count() == 0
+
+
+def test_own_columns_of_other_names_stay(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    df = spark.createDataFrame([(1, text, "a", 3), (2, text, None, 4)], "doc_id long, text string, id string, first int")
+    got = sorted((r["doc_id"], r["id"], r["first"], r["n_removed"]) for r in cut_repeats(df).collect())
+    assert got == [(1, "a", 3, 0), (2, None, 4, 30)]
