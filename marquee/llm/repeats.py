@@ -5,8 +5,10 @@ suffixes that share their first ``width`` words meet in one node of the corpus's
 suffix tree; all but the first of them repeat it. The tree is built in parts that fit
 in memory: a suffix belongs to the part named by a prefix of its own, which ends with the
 phrase of least hash among its first words, so the prefix is 5 to ``width`` words long
-and neighbouring suffixes mostly share a part. In each part the nodes of that depth are the
-groups of equal path hashes; neighbouring repeated suffixes join to maximal repeats.
+and neighbouring suffixes mostly share a part. Suffixes are counted first; where too many
+share a prefix, it is lengthened to all ``width`` words, and the part is dealt to several by
+their hash. In each part the nodes of that depth are the groups of equal path hashes;
+neighbouring repeated suffixes join to maximal repeats.
 
 A task first settles repeats within its own run of documents, so a passage that stands in
 many documents leaves each task once.
@@ -15,6 +17,7 @@ many documents leaves each task once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,8 @@ PHRASE = 5
 #: Bytes of a path hash. All are needed: the windows of a part share its phrase, so only these tell them apart.
 PATH_BYTES = 8
 SHARD_BYTES = 4 << 20
+#: Suffixes that one part may hold in memory.
+PART_SUFFIXES = 2_000_000
 _SUFFIXES = "part long, id long, start int, repeated int, paths binary"
 
 
@@ -53,7 +58,25 @@ def _later(paths: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.n
     return (ids[head] != ids) | (starts[head] != starts), first
 
 
-def _shard_suffixes(ids: np.ndarray, texts: pa.Array, width: int) -> pa.RecordBatch:
+@dataclass
+class LargeParts:
+    """Groups of parts with too many suffixes, and how many parts each is dealt to."""
+
+    groups: int
+    large: np.ndarray
+    pieces: np.ndarray
+
+    def lengthened(self, part: np.ndarray, paths: np.ndarray) -> np.ndarray:
+        """``part``, told apart by the whole path where its group is large."""
+        if not len(self.large):
+            return part
+        group = (part >> np.uint64(1)) % np.uint64(self.groups)
+        at = np.minimum(np.searchsorted(self.large, group), len(self.large) - 1)
+        piece = mixed(paths) % np.where(self.large[at] == group, self.pieces[at], np.uint64(1))
+        return np.where(piece > 0, mixed(part + piece), part)
+
+
+def _shard_suffixes(ids: np.ndarray, texts: pa.Array, width: int, parts: LargeParts) -> pa.RecordBatch:
     order = np.argsort(ids, kind="stable")
     words = split_words(texts.take(pa.array(order)))
     ids, own = ids[order], words.texts
@@ -64,6 +87,7 @@ def _shard_suffixes(ids: np.ndarray, texts: pa.Array, width: int) -> pa.RecordBa
         return pa.RecordBatch.from_arrays([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())],
                                           ["part", "id", "start", "repeated", "paths"])
     paths, part = paths[at], _least(window_hashes(words.hashes, PHRASE), width - PHRASE + 1)[at]
+    part = parts.lengthened(part, paths)
     text = own[at]
     start = at - words.first[text]
     later, _ = _later(paths, ids[text], start)
@@ -119,19 +143,41 @@ def _join_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             yield _spans(own[hit[heads[:-1]]], at[hit[heads[:-1]]], np.diff(heads), width)
 
 
-def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
-    """Rows (id, first, last): words of document ``id`` in passages that start earlier, ends exclusive.
-
-    Earlier means in a document of smaller doc_id, or before in the same one. Spans may overlap.
-    """
+def _suffixes(docs: DataFrame, width: int, parts: LargeParts) -> DataFrame:
+    """Runs of neighbouring suffixes of one part, as ``_join_parts`` reads them."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in chunks(batch.column("text"), SHARD_BYTES):
-                part = batch.slice(start, end - start)
-                yield _shard_suffixes(part.column("id").to_numpy(), part.column("text"), width)
+                rows = batch.slice(start, end - start)
+                yield _shard_suffixes(rows.column("id").to_numpy(), rows.column("text"), width, parts)
+
+    return docs.select(_id().alias("id"), "text").where("text is not null").mapInArrow(suffixes, _SUFFIXES)
 
-    rows = docs.select(_id().alias("id"), "text").where("text is not null").mapInArrow(suffixes, _SUFFIXES)
+
+def large_parts(docs: DataFrame, width: int = 20) -> LargeParts:
+    """Count the suffixes of all parts and find those beyond ``PART_SUFFIXES``.
+
+    Parts are counted in groups, as many as let an ordinary group stay well below that number.
+    What reaches the driver is two numbers for every large group, so at most two for each
+    ``PART_SUFFIXES`` suffixes of the corpus.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 1 + 4 * size // (6 * PART_SUFFIXES)  # a word takes about six bytes
+    held = _suffixes(docs, width, LargeParts(1, *np.zeros((2, 0), np.uint64)))
+    counts = held.where("repeated = 0").groupBy((F.shiftrightunsigned("part", 1) % groups).alias("group")).agg(
+        F.sum(F.octet_length("paths") / PATH_BYTES).cast("long").alias("count"))
+    found = counts.where(F.col("count") > PART_SUFFIXES).orderBy("group").toArrow()
+    group, count = (found[name].to_numpy().astype(np.uint64) for name in ("group", "count"))
+    return LargeParts(groups, group, -(-count.astype(np.int64) // PART_SUFFIXES).astype(np.uint64))
+
+
+def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
+    """Rows (id, first, last): words of document ``id`` in passages that start earlier, ends exclusive.
+
+    Earlier means in a document of smaller doc_id, or before in the same one. Spans may overlap.
+    """
+    rows = _suffixes(docs, width, large_parts(docs, width))
     dealt = rows.repartition("part").sortWithinPartitions("part", "id", "start")
     return dealt.mapInArrow(lambda batches: _join_parts(batches, width), "id long, first int, last int")
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import repeats
 from marquee.llm.repeats import cut_repeats
+from marquee.llm.words import split_words, window_hashes
 
 
 def plain(docs, width):
@@ -60,3 +64,19 @@ def test_own_columns_of_other_names_stay(spark):
     df = spark.createDataFrame([(1, text, "a", 3), (2, text, None, 4)], "doc_id long, text string, id string, first int")
     got = sorted((r["doc_id"], r["id"], r["first"], r["n_removed"]) for r in cut_repeats(df).collect())
     assert got == [(1, "a", 3, 0), (2, None, 4, 30)]
+
+
+def test_a_phrase_in_every_document_is_dealt_to_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_SUFFIXES", 400)
+    # Of many phrases, take the one that names the part of nearly every window it stands in.
+    phrases = [f"all of these words {i}" for i in range(20_000)]
+    phrase = phrases[int(np.argmin(window_hashes(split_words(pa.array(phrases)).hashes, 5)[::5]))]
+    docs = [(i, " ".join([*(f"a{i}x{k}" for k in range(12)), phrase, *(f"b{i % 190}x{k}" for k in range(25))])) for i in range(200)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    largest = []
+    for parts in (repeats.LargeParts(1, *np.zeros((2, 0), np.uint64)), repeats.large_parts(df)):
+        held = repeats._suffixes(df, 20, parts).groupBy("part").agg((F.sum(F.octet_length("paths")) / 8).alias("n"))
+        largest.append(held.agg(F.max("n")).first()[0])
+    assert largest[0] > 2000 and largest[1] < 800
+    got = {r["doc_id"]: (r["text"].split(), r["n_words"], r["n_removed"]) for r in cut_repeats(df).collect()}
+    assert got == plain(docs, 20) and sum(n for _, _, n in got.values()) > 0
