@@ -278,6 +278,9 @@ def first_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     if not rows.groupBy("_row").count().where("count > 1").isEmpty():
         rows = stored(rows.dropDuplicates(["_row"]), "distinct_documents")
     classes = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "_row")
+    classes = stored(classes.join(rows.select("_row", "doc_id"), "_row"), "copy_classes")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    kept = classes.groupBy("component_id").agg(F.min_by("_row", order).alias("kept"), F.count("*").alias("size")).where("size > 1")
+    # Most documents have no copies, so those to remove are the shorter list.
+    removed = classes.join(kept, "component_id").where("_row != kept").select("_row")
+    return rows.join(removed, "_row", "left_anti").drop("_row")
