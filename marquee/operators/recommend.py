@@ -197,7 +197,8 @@ def top_n(
        multiplicity and its smallest member ids.  A key needs n members, and
        one more for each of its excluded pairs.
     2. Key blocks meet class blocks (every pair once: exact top-n needs every
-       score) and one matrix product per pair scores them where they meet; per
+       score). The side with more blocks is dealt out once, and only the other
+       is copied. One matrix product per pair scores them where they meet; per
        key, classes are kept in score order until their multiplicities reach
        the need, plus every class tied with the last one kept.
     3. The kept classes of a key, merged over blocks, are cut the same way
@@ -229,13 +230,14 @@ def top_n(
     smallest = members.withColumn("_r", F.row_number().over(in_class)).where(F.col("_r") <= most)
 
     n_kb, n_cb = -(-n_keys // BLOCK_ROWS), -(-n_classes // BLOCK_ROWS)
-    parts = -(-(n_kb * n_cb) // PAIRS_PER_TASK)
     kb = _blocked(key_f, n_kb, "_k", "_need", "_kb", "_krows")
     cb = _blocked(classes, n_cb, "_c", "_m", "_cb", "_crows")
-    kb = kb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))).repartition(parts, "_kb", "_cb")
-    cb = cb.withColumn("_kb", F.explode(F.sequence(F.lit(0), F.lit(n_kb - 1)))).repartition(parts, "_kb", "_cb")
+    dealt, copied = (kb.withColumnRenamed("_kb", "_b"), cb) if n_kb >= n_cb else (cb.withColumnRenamed("_cb", "_b"), kb)
+    tasks = -(-max(n_kb, n_cb) // max(1, PAIRS_PER_TASK // min(n_kb, n_cb)))
+    dealt = dealt.withColumn("_task", F.col("_b") % tasks).repartition(tasks, "_task")
+    copied = copied.withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "_task")
     # Features travel as one flat array a block, which NumPy takes over as it is.
-    met = kb.join(cb, ["_kb", "_cb"]).select(*[
+    met = dealt.join(copied, "_task").select(*[
         column for rows in ("_krows", "_crows") for column in (
             F.col(f"{rows}.i").alias(f"i{rows}"), F.col(f"{rows}.w").alias(f"w{rows}"), F.flatten(f"{rows}.f").alias(f"f{rows}"))])
     cand = met.mapInPandas(_score_blocks, "_k long, _need long, _c long, _s double, _m long")

@@ -370,6 +370,7 @@ def _svm(spark: SparkSession, folder: str) -> dict:
         projection = classify.rbf_map(d, gamma, RBF_COMPONENTS, RBF_SEED)
         mapped = classify.rbf_features(scaled, projection).persist(StorageLevel.MEMORY_AND_DISK)
         models = classify.fit_linear_svm_path(_train(mapped), SVM_CS)
+        mapped.unpersist()  # wide rows: scoring maps them anew in its one pass
         note = spark.createDataFrame(
             [("rbf_svm", f"random Fourier features: {RBF_COMPONENTS} components, gamma {gamma}, seed {RBF_SEED}")],
             "model string, approximation string",
@@ -463,7 +464,9 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         mm = features.min_max_scale(split, features.fit_stats(_train(split)))
         mapped = classify.rbf_features(mm, classify.rbf_map(d, 1.0 / d, RBF_COMPONENTS, RBF_SEED))
         mapped = mapped.persist(StorageLevel.MEMORY_AND_DISK)
-        return mapped, classify.fit_linear_svm(_train(mapped), 1.0)
+        model = classify.fit_linear_svm(_train(mapped), 1.0)
+        mapped.unpersist()
+        return mapped, model
 
     # The fits are independent and each runs many small passes, so they are
     # submitted side by side and share the cluster instead of queueing.
