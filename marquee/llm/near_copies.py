@@ -281,6 +281,7 @@ def first_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     classes = stored(classes.join(rows.select("_row", "doc_id"), "_row"), "copy_classes")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = classes.groupBy("component_id").agg(F.min_by("_row", order).alias("kept"), F.count("*").alias("size")).where("size > 1")
-    # Most documents have no copies, so those to remove are the shorter list.
-    removed = classes.join(kept, "component_id").where("_row != kept").select("_row")
+    # Most documents have no copies, so those to remove are the shorter list. It is stored, since
+    # only then does Spark know its size before it decides whether the texts must be shuffled.
+    removed = stored(classes.join(kept, "component_id").where("_row != kept").select("_row"), "removed_copies")
     return rows.join(removed, "_row", "left_anti").drop("_row")
