@@ -113,6 +113,27 @@ def test_full_tree_equals_a_plain_search(spark, monkeypatch, slot_rows):
     assert sorted(tuple(r) for r in got) == sorted(plain_tree(rows))
 
 
+@pytest.mark.parametrize("small", [0, 40, 300])
+def test_large_and_small_nodes_divide_alike(spark, monkeypatch, small):
+    monkeypatch.setattr(full_tree, "SMALL_NODE", small)
+    monkeypatch.setattr(full_tree, "LARGEST_SMALL", small)
+    monkeypatch.setattr(full_tree, "SLOT_ROWS", 60)
+    rng = np.random.default_rng(3)
+    x = np.column_stack((rng.normal(size=400), rng.integers(0, 3, 400), rng.normal(size=400).round(1)))
+    y = ((x[:, 0] > 0.4) ^ (rng.random(400) < 0.03)).astype(int)
+    rows = [(a.tolist(), int(b)) for a, b in zip(x, y)] * 2 + [([1.0, 1.0, 1.0], 0), ([1.0, 1.0, 1.0], 1)]
+    got = full_tree.full_tree(spark.createDataFrame(rows, "features array<double>, label int")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(plain_tree(rows))
+
+
+def test_small_nodes_need_no_pass_of_their_own(spark, monkeypatch):
+    passes, divisions = [], full_tree._divisions
+    monkeypatch.setattr(full_tree, "_divisions", lambda rows: passes.append(1) or divisions(rows))
+    rows = [([float(k)], k % 2) for k in range(64)]  # every division takes off a single row or so
+    got = full_tree.full_tree(spark.createDataFrame(rows, "features array<double>, label int"))
+    assert got.count() == 127 and len(passes) == 1
+
+
 def test_small_trees(spark):
     one = spark.createDataFrame([([1.0], 1), ([2.0], 1)], "features array<double>, label int")
     assert [tuple(r) for r in full_tree.full_tree(one).collect()] == [("", 0, 2, None, None)]
