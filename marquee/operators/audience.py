@@ -1,46 +1,28 @@
 """Movies by the overlap of their audiences.
 
-Counting the users that two movies share compares every movie with every other
-one.  The movies are put in blocks and the users in slices, and each task counts
-one pair of blocks for one slice: its memory is bounded by the slice and a table
-of one number per pair of movies, and only the pairs that occur leave the task.
-A movie seen by very many users is spread over all slices.
+Only pairs of movies that some user has seen are counted. They are made user by
+user, so the work follows from how much each user has seen and not from the
+number of movies, and they are counted where they are made before they are shuffled.
+The list of a user who has seen very many movies is cut into blocks, and its pairs of
+blocks are dealt to several tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_MOVIES = 2048
-SLICE_ROWS = 2_000_000
-PAIRS_AT_ONCE = 4_000_000
 
+# Movies of one user that stay together, and rows that one task pairs with each other.
+BLOCK_MOVIES, SLICE_ROWS = 2048, 250_000
 
-def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """Users shared by each pair of movies of two blocks (or of one), the smaller id first."""
-    first = rows[rows["_block"] == rows["_x"]]
-    second = rows[rows["_block"] == rows["_y"]].sort_values("user_id", kind="stable")
-    left, at = np.unique(first["movie_id"].to_numpy(), return_inverse=True)
-    right, to = np.unique(second["movie_id"].to_numpy(), return_inverse=True)
-    users = second["user_id"].to_numpy()
-    start = np.searchsorted(users, first["user_id"].to_numpy(), "left")
-    size = np.searchsorted(users, first["user_id"].to_numpy(), "right") - start
-    counts = np.zeros(len(left) * len(right), dtype=np.int64)
-    batch = np.cumsum(size) // PAIRS_AT_ONCE
-    for b in np.unique(batch):
-        some = batch == b
-        n = size[some]
-        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        pairs = np.repeat(at[some] * len(right), n) + to[np.repeat(start[some], n) + within]
-        counts += np.bincount(pairs, minlength=len(counts))
-    found = np.nonzero(counts)[0]
-    a, b, n = left[found // max(len(right), 1)], right[found % max(len(right), 1)], counts[found]
-    # Within one block every pair is met in both orders, and every movie with itself.
-    keep = a < b if rows["_x"].iloc[0] == rows["_y"].iloc[0] else a != b
-    return pd.DataFrame({"a": np.minimum(a, b)[keep], "b": np.maximum(a, b)[keep], "n": n[keep]})
+
+def _tiles(seen: DataFrame) -> DataFrame:
+    """Rows of ``seen`` with their block of the user's movies, once for every block (``_other``) of that user."""
+    blocks = seen.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MOVIES).cast("int").alias("_blocks"))
+    block = F.pmod(F.xxhash64("movie_id"), F.col("_blocks")).cast("int")
+    return seen.join(blocks, "user_id").select(
+        "user_id", "movie_id", block.alias("_block"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
 
 
 def similar_movies(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -53,16 +35,11 @@ def similar_movies(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataFr
     rated = ratings.where(F.col("user_id").isNotNull() & (F.col("rating") != 0)).select("user_id", "movie_id").distinct()
     seen = rated.join(movies.select("movie_id"), "movie_id", "left_semi")
     sizes = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_size"))
-    n_movies, n_rows = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("_size"), F.lit(0))).first()
-    blocks, slices = max(1, -(-n_movies // BLOCK_MOVIES)), max(1, -(-n_rows // SLICE_ROWS))
-
-    placed = seen.select(
-        "user_id", "movie_id", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int").alias("_block"),
-        F.pmod(F.xxhash64("user_id"), F.lit(slices)).cast("int").alias("_slice"))
-    toward = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tiles = toward.withColumn("_x", F.least("_block", "_other")).withColumn("_y", F.greatest("_block", "_other"))
-    shared = tiles.groupBy("_x", "_y", "_slice").applyInPandas(_count_shared, "a long, b long, n long")
-    common = shared.groupBy("a", "b").agg(F.sum("n").alias("n_common"))
+    slices, tile = max(1, -(-seen.count() // SLICE_ROWS)), ["user_id", "_x", "_y"]
+    one, other = (
+        _tiles(seen).select("user_id", F.col(x).alias("_x"), F.col(y).alias("_y"), F.col("movie_id").alias(name)).repartition(slices, *tile)
+        for name, x, y in (("a", "_block", "_other"), ("b", "_other", "_block")))
+    common = one.join(other, tile).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
 
     ways = F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("other_id")),
                    F.struct(F.col("b").alias("movie_id"), F.col("a").alias("other_id")))

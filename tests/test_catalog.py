@@ -97,3 +97,11 @@ def test_shared_audiences_do_not_depend_on_blocks(spark, sf0001, compare_with_sq
     for name, size in (("BLOCK_MOVIES", 100), ("SLICE_ROWS", 1500)):
         monkeypatch.setattr(audience, name, size)
     compare_with_sql(jobs.similar_movies(spark, sf0001), sf0001, jobs.SIMILAR_MOVIES_SQL)
+
+
+def test_rows_are_copied_for_users_with_long_lists_only(spark, monkeypatch):
+    monkeypatch.setattr(audience, "BLOCK_MOVIES", 100)
+    many = spark.range(6000).select((F.col("id") / 2).cast("long").alias("user_id"), F.col("id").alias("movie_id"))
+    assert audience._tiles(many).count() == 6000
+    keen = spark.range(250).select(F.lit(-1).cast("long").alias("user_id"), F.col("id").alias("movie_id"))
+    assert audience._tiles(many.unionByName(keen)).count() == 6000 + 3 * 250
