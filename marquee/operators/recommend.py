@@ -9,20 +9,22 @@
 * Top-n lists are computed block against block with one matrix product per
   block pair (as MLlib's ``recommendFor*`` does) but break score ties by the
   smaller id and collapse identical factor vectors first, so the result is
-  exact and the work per key stays bounded (see ``top_n``).
+  exact. Each task keeps only the best of what it has scored (see ``top_n``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import number_rows
+from marquee.operators.passes import matrix
 
 
 @dataclass
@@ -124,60 +126,86 @@ def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     )
 
 
-BLOCK_ROWS = 4096
-PAIRS_PER_TASK = 4
-# Keys of a block that are ranked together, which bounds the size of a score matrix.
-KEYS_AT_ONCE = 512
-
-
-def _select_classes(kid: np.ndarray, need: np.ndarray, scores: np.ndarray, cid: np.ndarray, mult: np.ndarray) -> pd.DataFrame:
-    """Per key row: classes in (score desc, id) order until multiplicities reach the
-    key's ``need``, plus every class tied with the last one kept."""
-    n_keys, n_cls = scores.shape
-    m = min(int(need.max()), n_cls)
-    if m < n_cls:
-        part = np.argpartition(-scores, m - 1, axis=1)[:, :m]
-    else:
-        part = np.tile(np.arange(n_cls), (n_keys, 1))
-    top = np.take_along_axis(scores, part, 1)
-    order = np.lexsort((cid[part], -top), axis=1)
-    part = np.take_along_axis(part, order, 1)
-    top = np.take_along_axis(scores, part, 1)
-    reached = np.cumsum(mult[part], axis=1) >= need[:, None]
-    cut = np.where(reached.any(axis=1), reached.argmax(axis=1), m - 1)
-    last = top[np.arange(n_keys), cut]
-    n_tied_or_better = (scores >= last[:, None]).sum(axis=1)
-    keep = np.arange(m)[None, :] <= cut[:, None]
-    exact = n_tied_or_better == cut + 1
-    rows = np.repeat(np.arange(n_keys)[:, None], m, axis=1)
-    pick = keep & exact[:, None]
-    out_rows, out_cls = [rows[pick]], [part[pick]]
-    for r in np.nonzero(~exact)[0]:
-        extra = np.nonzero(scores[r] >= last[r])[0]
-        out_rows.append(np.full(len(extra), r))
-        out_cls.append(extra)
-    r_idx = np.concatenate(out_rows)
-    c_idx = np.concatenate(out_cls)
-    return pd.DataFrame(
-        {"_k": kid[r_idx], "_need": need[r_idx], "_c": cid[c_idx], "_s": scores[r_idx, c_idx], "_m": mult[c_idx]}
-    )
-
-
-def _blocked(factors: DataFrame, n_blocks: int, id_col: str, weight: str, block: str, rows: str) -> DataFrame:
-    """Factor rows packed into ``n_blocks`` hash-balanced blocks (block id, rows)."""
-    keyed = factors.withColumn(block, F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).cast("int"))
-    packed = F.struct(F.col(id_col).alias("i"), F.col(weight).alias("w"), F.col("features").alias("f"))
-    return keyed.groupBy(block).agg(F.collect_list(packed).alias(rows))
-
-
-def _score_blocks(batches):
-    for pdf in batches:
-        for kid, need, kmat, cid, mult, cmat in pdf.itertuples(index=False):
-            kmat, cmat = (f.astype(np.float64).reshape(len(i), -1) for f, i in ((kmat, kid), (cmat, cid)))
-            by_need = np.argsort(need, kind="stable")
-            for at in range(0, len(kid), KEYS_AT_ONCE):
-                few = by_need[at : at + KEYS_AT_ONCE]
-                yield _select_classes(kid[few], need[few], kmat[few] @ cmat.T, cid, mult)
+# What one task ranks at most: keys, places in their lists, and vectors to choose from.
+TASK_KEYS, TASK_PLACES, TASK_CLASSES = 131_072, 8_000_000, 4_000_000
+# Keys and classes that are scored together, which bounds the size of a score matrix.
+KEYS_AT_ONCE, CLASSES_AT_ONCE = 4096, 1024
+
+
+class _Lists:
+    """The best classes met so far for some keys, by (score desc, id), ``need`` of them for each."""
+
+    def __init__(self, ids: np.ndarray, need: np.ndarray, vectors: np.ndarray):
+        self.ids, self.need, self.vectors = ids, need, vectors
+        self.length = np.linalg.norm(vectors, axis=1)
+        # Score and id in the last place of each list, once it is full.
+        self.least, self.last = np.full(len(ids), -np.inf), np.zeros(len(ids), dtype=np.int64)
+        self.held = [np.zeros(0, dtype=kind) for kind in (np.int64, np.float64, np.int64, np.int64)]  # key, score, class, weight
+        self.new: list[list[np.ndarray]] = []
+
+    def offer(self, ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, longest: float) -> None:
+        # No score exceeds the product of both lengths, so lists that are better already are left out.
+        able = np.flatnonzero(~(self.length * longest * (1 + 1e-9) < self.least))
+        if not len(able):
+            return
+        scores, least = self.vectors[able] @ vectors.T, self.least[able]
+        most = int(self.need[able].max())
+        if most < len(ids) and np.isinf(least).any():
+            least = np.maximum(least, np.partition(scores, -most, axis=1)[:, -most])
+        at, to = np.nonzero(scores >= least[:, None])
+        key, score = able[at], scores[at, to]
+        better = (score > self.least[key]) | (ids[to] < self.last[key])
+        self.new.append([key[better], score[better], ids[to[better]], weights[to[better]]])
+        if sum(len(n[0]) for n in self.new) > len(self.held[0]) // 2:
+            self.merge()
+
+    def merge(self) -> None:
+        key, score, ids, weights = (np.concatenate(parts) for parts in zip(self.held, *self.new))
+        order = np.lexsort((ids, -score, key))
+        key = key[order]
+        place = np.arange(len(key)) - np.searchsorted(key, key)
+        kept = place < self.need[key]
+        self.held, self.new = [key[kept], *[column[order[kept]] for column in (score, ids, weights)]], []
+        full = kept & (place == self.need[key] - 1)
+        self.least[key[full]], self.last[key[full]] = score[order[full]], ids[order[full]]
+
+    def table(self) -> pa.RecordBatch:
+        self.merge()
+        key, score, ids, weights = self.held
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (self.ids[key], self.need[key], ids, score, weights)], ["_k", "_need", "_c", "_s", "_m"])
+
+
+def _lists(ids: np.ndarray, need: np.ndarray, vectors: np.ndarray) -> list[_Lists]:
+    """Keys with lists of similar length together, fewer of them where the lists are long."""
+    order, made, at = np.argsort(need, kind="stable"), [], 0
+    while at < len(order):
+        few = order[at : at + KEYS_AT_ONCE]
+        few = few[: max(1, int(np.count_nonzero(np.cumsum(need[few]) <= KEYS_AT_ONCE * CLASSES_AT_ONCE)))]
+        made.append(_Lists(ids[few], need[few], vectors[few]))
+        at += len(few)
+    return made
+
+
+def _best_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best classes for every key of a partition, which holds its keys first and then the classes."""
+    keys, lists = [], None
+    for batch in batches:
+        is_key = batch["_is_key"].to_numpy(zero_copy_only=False)
+        rows = [batch["id"].to_numpy(), batch["weight"].to_numpy(), matrix(batch["features"]).astype(np.float64)] if batch.num_rows else []
+        if is_key.any():
+            keys.append([column[is_key] for column in rows])
+        if is_key.all():
+            continue
+        lists = _lists(*map(np.concatenate, zip(*keys))) if lists is None and keys else lists or []
+        ids, weights, vectors = (column[~is_key] for column in rows)
+        for start in range(0, len(ids), CLASSES_AT_ONCE):
+            some = slice(start, start + CLASSES_AT_ONCE)
+            longest = np.linalg.norm(vectors[some], axis=1).max()
+            for few in lists:
+                few.offer(ids[some], weights[some], vectors[some], longest)
+    for few in lists or []:
+        yield few.table()
 
 
 def top_n(
@@ -196,13 +224,12 @@ def top_n(
     1. Identical vectors of the other side form one class, with its
        multiplicity and its smallest member ids.  A key needs n members, and
        one more for each of its excluded pairs.
-    2. Key blocks meet class blocks (every pair once: exact top-n needs every
-       score). The side with more blocks is dealt out once, and only the other
-       is copied. One matrix product per pair scores them where they meet; per
-       key, classes are kept in score order until their multiplicities reach
-       the need, plus every class tied with the last one kept.
-    3. The kept classes of a key, merged over blocks, are cut the same way
-       and expanded to their member ids; excluded pairs go and the n best
+    2. Every task holds some keys and is sent the classes, the longest vectors
+       first. It keeps a list of the best classes for each key, as many as the
+       key needs, so only these leave it. A key whose list can't be improved by
+       vectors of the length reached is not scored any more.
+    3. The kept classes of a key, merged over tasks, are cut where their
+       multiplicities reach the need (ties with the last one stay) and expanded to their member ids; excluded pairs go and the n best
        (score, id) win.
     """
     key, other = ("user_id", "movie_id") if side == "user" else ("movie_id", "user_id")
@@ -220,7 +247,7 @@ def top_n(
     other_f = other_f.select(F.col("id").alias("_o"), "features")
     classes = other_f.groupBy("features").agg(F.min("_o").alias("_c"), F.count(F.lit(1)).alias("_m"))
 
-    n_keys, most = key_f.agg(F.count(F.lit(1)), F.max("_need")).first()
+    n_keys, most, places = key_f.agg(F.count(F.lit(1)), F.max("_need"), F.sum("_need")).first()
     n_classes = classes.count()
     if n_keys == 0 or n_classes == 0:
         schema = f"{key} long, rank int, {other} long, score double"
@@ -229,18 +256,24 @@ def top_n(
     in_class = Window.partitionBy("_c").orderBy("_o")
     smallest = members.withColumn("_r", F.row_number().over(in_class)).where(F.col("_r") <= most)
 
-    n_kb, n_cb = -(-n_keys // BLOCK_ROWS), -(-n_classes // BLOCK_ROWS)
-    kb = _blocked(key_f, n_kb, "_k", "_need", "_kb", "_krows")
-    cb = _blocked(classes, n_cb, "_c", "_m", "_cb", "_crows")
-    dealt, copied = (kb.withColumnRenamed("_kb", "_b"), cb) if n_kb >= n_cb else (cb.withColumnRenamed("_cb", "_b"), kb)
-    tasks = -(-max(n_kb, n_cb) // max(1, PAIRS_PER_TASK // min(n_kb, n_cb)))
-    dealt = dealt.withColumn("_task", F.col("_b") % tasks).repartition(tasks, "_task")
-    copied = copied.withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "_task")
-    # Features travel as one flat array a block, which NumPy takes over as it is.
-    met = dealt.join(copied, "_task").select(*[
-        column for rows in ("_krows", "_crows") for column in (
-            F.col(f"{rows}.i").alias(f"i{rows}"), F.col(f"{rows}.w").alias(f"w{rows}"), F.flatten(f"{rows}.f").alias(f"f{rows}"))])
-    cand = met.mapInPandas(_score_blocks, "_k long, _need long, _c long, _s double, _m long")
+    # Keys are dealt to groups and classes to slices; few keys still keep the cluster busy.
+    at_once = key_f.sparkSession.sparkContext.defaultParallelism
+    groups = max(-(-n_keys // TASK_KEYS), -(-places // TASK_PLACES), min(-(-n_keys // KEYS_AT_ONCE), at_once))
+    slices = max(-(-n_classes // TASK_CLASSES), min(-(-n_classes // (8 * CLASSES_AT_ONCE)), at_once // groups))
+
+    def dealt(rows: DataFrame, id_col: str, weight: str, is_key: bool) -> DataFrame:
+        own = F.pmod(F.xxhash64(id_col), F.lit(groups if is_key else slices)).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.lit((slices if is_key else groups) - 1)))
+        length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+        placed = rows.select(F.lit(is_key).alias("_is_key"), length.alias("_length"), F.col(id_col).alias("id"),
+                             F.col(weight).alias("weight"), "features", own.alias("_own"), copies.alias("_copy"))
+        group, part = ("_own", "_copy") if is_key else ("_copy", "_own")
+        return placed.withColumn("_task", F.col(group) * slices + F.col(part)).drop("_own", "_copy")
+
+    met = dealt(key_f, "_k", "_need", True).unionByName(dealt(classes, "_c", "_m", False))
+    met = met.repartitionById(groups * slices, F.col("_task")).sortWithinPartitions(F.desc("_is_key"), F.desc("_length"))
+    cand = met.select("_is_key", "id", "weight", "features").mapInArrow(
+        _best_classes, "_k long, _need long, _c long, _s double, _m long")
 
     by_score = Window.partitionBy("_k").orderBy(F.desc("_s"), F.asc("_c"))
     running = by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)

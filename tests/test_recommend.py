@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marquee.operators import recommend
@@ -194,3 +195,23 @@ def test_new_users_are_served_after_their_ratings_arrive(spark, sf0001):
 def test_current_ratings(spark, sf001, odd, compare_with_sql):
     for folder in (sf001, odd):
         compare_with_sql(rj.current_ratings(spark, folder), folder, rj.CURRENT_RATINGS_SQL)
+
+
+def test_top_n_lists_leave_a_task_only_once(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "CLASSES_AT_ONCE", 16)
+    rng = np.random.default_rng(8)
+    users, movies = rng.normal(size=(40, 3)).round(1), rng.normal(size=(900, 3)).round(1)
+    movies[500:600] = movies[0]
+    users[7] = 0  # all movies tie
+    ids = [int(i) for i in rng.permutation(900)]
+    batch = lambda is_key, i, w, f: pa.RecordBatch.from_pydict(
+        {"_is_key": [is_key] * len(i), "id": i, "weight": [w] * len(i), "features": f.tolist()})
+    out = pa.Table.from_batches(recommend._best_classes(iter([batch(True, list(range(40)), 5, users), batch(False, ids, 1, movies)])))
+    assert out.num_rows == 40 * 5
+    kept = {}
+    for row in out.to_pylist():
+        kept.setdefault(row["_k"], []).append(row["_c"])
+    for k in range(40):
+        scores = np.round(movies @ users[k], 9)
+        assert sorted(-np.round(movies[ids.index(c)] @ users[k], 9) for c in kept[k]) == sorted(-scores)[:5]
+    assert sorted(kept[7]) == [0, 1, 2, 3, 4]
