@@ -215,3 +215,16 @@ def test_top_n_lists_leave_a_task_only_once(spark, monkeypatch):
         scores = np.round(movies @ users[k], 9)
         assert sorted(-np.round(movies[ids.index(c)] @ users[k], 9) for c in kept[k]) == sorted(-scores)[:5]
     assert sorted(kept[7]) == [0, 1, 2, 3, 4]
+
+
+def test_top_n_over_several_groups_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "TASK_KEYS", 20)
+    monkeypatch.setattr(recommend, "TASK_CLASSES", 30)
+    rng = np.random.default_rng(2)
+    users, movies = rng.normal(size=(70, 4)), rng.normal(size=(100, 4))
+    tables = [spark.createDataFrame([(k, f.tolist()) for k, f in enumerate(t)], "id long, features array<float>") for t in (users, movies)]
+    got = {}
+    for r in recommend.top_n(recommend.FactorModel(*tables, 4), 6, "user").orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append(r["movie_id"])
+    scores = users.astype(np.float32).astype(float) @ movies.astype(np.float32).astype(float).T
+    assert got == {k: np.argsort(-scores[k])[:6].tolist() for k in range(70)}
