@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators import recommend
 from marquee.plans import recommender_jobs as rj
 from marquee.plans import sampling_jobs, service_jobs
-from marquee.session import read_table
+from marquee.session import read_table, shared_dir
 
 
 def _planted(spark, seed=0):
@@ -228,3 +228,15 @@ def test_top_n_over_several_groups_and_slices(spark, monkeypatch):
         got.setdefault(r["user_id"], []).append(r["movie_id"])
     scores = users.astype(np.float32).astype(float) @ movies.astype(np.float32).astype(float).T
     assert got == {k: np.argsort(-scores[k])[:6].tolist() for k in range(70)}
+
+
+def test_fit_stores_its_factors_after_each_iteration(spark):
+    train = spark.createDataFrame([(u, m, float(u * m % 5)) for u in range(9) for m in range(7)], "user_id long, movie_id long, rating double")
+    shared_dir(spark)  # sets the checkpoint folder
+    jobs = []
+    for iterations in (1, 5):
+        spark.sparkContext.setJobGroup(f"fit-{iterations}", "")
+        recommend.fit_als(train, rank=2, max_iter=iterations)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{iterations}")))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] >= jobs[0] + 4
