@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import recommend
 from marquee.plans import recommender_jobs as rj
-from marquee.plans import sampling_jobs, service_jobs
+from marquee.plans import sampling_jobs, service_jobs, tracking_jobs
 from marquee.session import read_table, shared_dir
 
 
@@ -240,3 +241,18 @@ def test_fit_stores_its_factors_after_each_iteration(spark):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{iterations}")))
     spark.sparkContext.setJobGroup("", "")
     assert jobs[1] >= jobs[0] + 4
+
+
+def test_vectors_are_sent_to_few_groups_of_keys():
+    # Ten places for each of five million keys, half a million vectors to choose from, twelve tasks at once.
+    groups, slices = recommend._dealing(5_000_000, 50_000_000, 500_000, 12)
+    assert (groups, slices) == (12, 1)
+
+
+def test_splits_made_for_one_fit_are_removed(spark, sf0001):
+    splits = os.path.join(shared_dir(spark), "splits")
+    before = set(os.listdir(splits)) if os.path.isdir(splits) else set()
+    run = tracking_jobs.train_and_log_run(spark, sf0001).first()
+    service_jobs.rating_upload_ingest(spark, sf0001).count()
+    assert set(os.listdir(splits)) == before
+    assert recommend.load_model(run["model_path"]).userFactors.count() > 0
