@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 # Genres are joined with movies on their first characters, at most so many.
 GRAM = 3
+# Pairs of user and movie whose genres one task gathers, about 200 MB.
+PAIRS_AT_ONCE = 500_000
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -163,18 +165,21 @@ def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings rows, distinct raters and mean rating per genre token of the catalogue.
 
     Each catalogued movie counts once under every distinct '|'-separated token
-    of its genres string; uncatalogued movies count nowhere.
+    of its genres string; uncatalogued movies count nowhere.  Raters are counted
+    user by user, in parts of bounded size: a user has at most one pair per movie.
     """
-    tokens = movies.where(F.col("genres").isNotNull()).select(
-        "movie_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")
-    )
+    listed = movies.where(F.col("genres").isNotNull()).select(
+        "movie_id", F.array_distinct(F.split("genres", r"\|")).alias("genres"))
+    tokens = listed.select("movie_id", F.explode("genres").alias("genre"))
     rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id", "rating")
     by_movie = rated.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total"))
     sums = by_movie.join(tokens, "movie_id").groupBy("genre").agg(
         F.sum("n").alias("n_ratings"), F.try_divide(F.sum("total"), F.sum("n_rated")).alias("mean_rating"))
-    raters = rated.select("movie_id", "user_id").distinct().join(tokens, "movie_id").groupBy("genre").agg(
-        F.count_distinct("user_id").alias("n_users"))
+    pairs = rated.select("movie_id", "user_id").distinct().join(listed, "movie_id").select("user_id", "genres")
+    by_user = pairs.repartition(ratings.count() // PAIRS_AT_ONCE + 8, "user_id")
+    raters = by_user.select("user_id", F.explode("genres").alias("genre")).distinct().groupBy("genre").agg(
+        F.count("user_id").alias("n_users"))
     return sums.join(raters, "genre").select("genre", "n_ratings", "n_users", "mean_rating")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,13 @@ def test_rows_are_copied_for_users_with_long_lists_only(spark, monkeypatch):
     assert audience._tiles(many).count() == 6000
     keen = spark.range(250).select(F.lit(-1).cast("long").alias("user_id"), F.col("id").alias("movie_id"))
     assert audience._tiles(many.unionByName(keen)).count() == 6000 + 3 * 250
+
+
+def test_raters_of_genres_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "PAIRS_AT_ONCE", 1)
+    movies = spark.createDataFrame([(1, "A|B|A"), (2, "B"), (3, None), (4, "C")], "movie_id long, genres string")
+    rows = [(1, 1, 4.0), (1, 1, 2.0), (1, 2, 3.0), (2, 1, None), (None, 4, 1.0), (5, 3, 5.0), (5, 9, 5.0)]
+    got = catalog.genre_rating_summary(movies, spark.createDataFrame(rows, "user_id long, movie_id long, rating double"))
+    assert sorted(map(tuple, got.collect())) == [("A", 3, 2, 3.0), ("B", 4, 2, 3.0), ("C", 1, 0, 1.0)]
+    # One part for each of the 7 rows and 8 more.
+    assert re.search(r"hashpartitioning\(user_id#\w+, 15\)", got._jdf.queryExecution().executedPlan().toString())
