@@ -119,3 +119,15 @@ def test_popular_list_equals_a_recount_after_every_batch(spark, sf001):
 
 def test_popular_list_of_all_uploads(spark, sf001, compare_with_sql):
     compare_with_sql(stream_jobs.live_popular_movies(spark, sf001), sf001, stream_jobs.LIVE_POPULAR_MOVIES_SQL)
+
+
+def test_a_batch_is_sent_to_the_catalogue_and_not_the_reverse(spark, tmp_path):
+    folder = str(tmp_path / "stored")
+    spark.range(20000).selectExpr("id AS movie_id", "concat('film ', id) AS title", "id % 7 AS n_ratings").write.parquet(folder)
+    rated = spark.createDataFrame([(3, 2), (19999, 1), (50000, 1)], "movie_id long, n_new long").persist()
+    rated.count()
+    now = stream_jobs.newly_rated(rated, spark.read.parquet(folder))
+    assert sorted((r["movie_id"], r["n_ratings"], r["n_new"]) for r in now.collect()) == [(3, 5, 2), (19999, 1, 1)]
+    plan = now._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" in plan and "BuildRight" not in plan
+    rated.unpersist()
